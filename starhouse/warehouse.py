@@ -16,7 +16,7 @@ explicit quarantine update of a reprocess and the full-refresh snapshot.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -84,29 +84,47 @@ class Warehouse:
                              "left_anti")
         return rows.join(stored.select(*keys), list(keys), "left_anti")
 
-    def append_absent(self, table: str, rows: DataFrame) -> tuple[int, int]:
-        """Append rows with new keys; return (rows written, rows stored after)."""
+    def append_absent(self, table: str, rows: DataFrame, keep: bool = False) -> tuple[int, int, DataFrame | None]:
+        """Append rows with new keys.
+
+        Returns (rows written, rows stored after, appended rows). With
+        ``keep`` the appended rows are first frozen by a reliable checkpoint
+        so they can be returned after the table has changed; otherwise they
+        are written straight through and not returned.
+        """
         before = self.count(table)
-        self.absent_rows(table, rows).write.mode("append").parquet(self.path(table))
+        delta = self.absent_rows(table, rows)
+        if keep:
+            delta = delta.checkpoint(eager=True)
+        delta.write.mode("append").parquet(self.path(table))
         after = self.count(table)
-        return after - before, after
+        return after - before, after, delta if keep else None
 
-    def load(self, classified: DataFrame, extra_fact: DataFrame | None = None) -> dict[str, tuple[int, int]]:
+    def load(self, classified: DataFrame, keep: tuple[str, ...] = (),
+             quarantine: bool = True,
+             after_dimensions: Callable[[], None] | None = None) -> dict[str, tuple[int, int, DataFrame | None]]:
         """Insert-if-absent the star and quarantine of ``classified`` lines.
 
         Five dimensions first, then the fact, then the quarantine. The
         classified lines feed all seven writes, so they are persisted for the
         duration of the load; a lost block is recomputed from its short
-        lineage (scan, parse, master join).
+        lineage (scan, parse, master join). Tables named in ``keep`` also
+        return their appended rows. ``after_dimensions`` runs between the
+        dimension and fact writes (a hook for progress reporting and for
+        testing recovery from a stop at that point).
         """
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             star = build_star(classified)
-            result: dict[str, tuple[int, int]] = {}
+            result: dict[str, tuple[int, int, DataFrame | None]] = {}
             for table in S.DIMENSION_TABLES:
-                result[table] = self.append_absent(table, star.table(table))
-            result[S.FACT_TABLE] = self.append_absent(S.FACT_TABLE, star.fact)
-            result[S.QUARANTINE_TABLE] = self.append_absent(S.QUARANTINE_TABLE, quarantine_rows(classified))
+                result[table] = self.append_absent(table, star.table(table), table in keep)
+            if after_dimensions is not None:
+                after_dimensions()
+            result[S.FACT_TABLE] = self.append_absent(S.FACT_TABLE, star.fact, S.FACT_TABLE in keep)
+            if quarantine:
+                result[S.QUARANTINE_TABLE] = self.append_absent(
+                    S.QUARANTINE_TABLE, quarantine_rows(classified), S.QUARANTINE_TABLE in keep)
             return result
         finally:
             classified.unpersist()
@@ -127,7 +145,7 @@ class Warehouse:
         rows.select(*self.schema_of(table).fieldNames()).write.mode("overwrite").parquet(self.path(table))
 
 
-def load_counts(result: dict[str, tuple[int, int]], spark: SparkSession,
+def load_counts(result: dict[str, tuple[int, int, DataFrame | None]], spark: SparkSession,
                 tables: Sequence[str] = (*S.DIMENSION_TABLES, S.FACT_TABLE)) -> DataFrame:
     """The per-table write report as a DataFrame."""
     rows = [(t, result[t][0], result[t][1]) for t in tables]
