@@ -82,7 +82,7 @@ SUPPLIER_SALES_DRILLDOWN_SQL = "WITH " + STAR_CTE_SQL + """
 SELECT s.SupplierName, t.Quarter, t.Month, sum(f.Sales)::BIGINT AS TotalSales
 FROM fact f JOIN supplier_dim s ON f.SupplierID = s.SupplierID JOIN time_dim t ON f.OrderDate = t.Date_
 GROUP BY s.SupplierName, t.Quarter, t.Month
-ORDER BY s.SupplierName, t.Quarter, t.Month
+ORDER BY s.SupplierName NULLS FIRST, t.Quarter, t.Month
 """
 
 PRODUCT_MONTH_ROLLUP_SQL = "WITH " + STAR_CTE_SQL + """
@@ -142,7 +142,7 @@ SELECT f.ProductID AS PROD_ID, t.Month, sum(f.Sales)::BIGINT AS TotalSales
 FROM fact f JOIN store_dim s ON f.StoreID = s.StoreID JOIN time_dim t ON f.OrderDate = t.Date_
 WHERE s.StoreName = 'Tech Haven'
 GROUP BY f.ProductID, t.Month
-ORDER BY PROD_ID, t.Month
+ORDER BY PROD_ID NULLS FIRST, t.Month NULLS FIRST
 """
 
 SUPPLIER_MONTHLY_PERFORMANCE_SQL = "WITH " + STAR_CTE_SQL + """
