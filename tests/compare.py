@@ -65,3 +65,14 @@ def compare(spark_df, con, sql, ordered=False):
     only_duck = [r for r in b if r not in sa][:5]
     return False, (f"columns {cols}: spark {len(a)} rows, duckdb {len(b)} rows; "
                    f"only spark {only_spark}; only duckdb {only_duck}")
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``DataFrame.explain`` prints."""
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode)
+    return buffer.getvalue()
