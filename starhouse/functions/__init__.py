@@ -7,6 +7,7 @@ from starhouse.functions.parsing import (
     parse_order_date,
     parse_price,
     sales_amount,
+    with_order_date,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "parse_order_date",
     "parse_price",
     "sales_amount",
+    "with_order_date",
 ]

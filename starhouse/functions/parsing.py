@@ -8,7 +8,7 @@ ANSI mode is on in recent Spark, so every conversion of untrusted text uses a
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.schema import DEFAULT_MAX_YEAR
@@ -56,6 +56,23 @@ def order_date_part(text: Column | str) -> Column:
     return F.substring_index(_col(text), " ", 1)
 
 
+def _date_fields(part: Column) -> tuple[Column, Column, Column]:
+    pieces = F.split(part, "/")
+    month = pieces.getItem(0).try_cast("int")
+    day = pieces.getItem(1).try_cast("int")
+    year = pieces.getItem(2).try_cast("int") + F.lit(2000)
+    return year, month, day
+
+
+def _real_date(year: Column, month: Column, day: Column) -> Column:
+    """Whether year/month/day is a Gregorian date, by integer arithmetic only."""
+    leap = ((year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))).cast("int")
+    month_days = (F.when(month == 2, F.lit(28) + leap)
+                  .when(month.isin(4, 6, 9, 11), F.lit(30))
+                  .otherwise(F.lit(31)))
+    return month.between(1, 12) & (day >= 1) & (day <= month_days)
+
+
 def parse_order_date(text: Column | str) -> Column:
     """Month/day/two-digit-year text (``'4/7/19'``, ``'04/20/19 08:46'``) as a date.
 
@@ -64,13 +81,8 @@ def parse_order_date(text: Column | str) -> Column:
     """
     part = order_date_part(text)
     well_formed = F.coalesce(part.rlike(DATE_PATTERN), F.lit(False))
-    pieces = F.split(part, "/")
-    iso = F.concat(
-        F.lit("20"), pieces.getItem(2), F.lit("-"),
-        F.lpad(pieces.getItem(0), 2, "0"), F.lit("-"),
-        F.lpad(pieces.getItem(1), 2, "0"),
-    )
-    return F.when(well_formed, F.try_to_date(iso, "yyyy-MM-dd"))
+    year, month, day = _date_fields(part)
+    return F.when(well_formed & _real_date(year, month, day), F.make_date(year, month, day))
 
 
 def date_status(text: Column | str, max_year: int = DEFAULT_MAX_YEAR) -> Column:
@@ -80,17 +92,42 @@ def date_status(text: Column | str, max_year: int = DEFAULT_MAX_YEAR) -> Column:
     ``'bad_calendar_date'`` for an impossible date, ``'year_out_of_range'``
     for a year after ``max_year``.
     """
-    text = _col(text)
-    well_formed = F.coalesce(order_date_part(text).rlike(DATE_PATTERN), F.lit(False))
-    parsed = parse_order_date(text)
+    part = order_date_part(text)
+    well_formed = F.coalesce(part.rlike(DATE_PATTERN), F.lit(False))
+    year, month, day = _date_fields(part)
     return (
         F.when(~well_formed, F.lit("bad_date_format"))
-        .when(parsed.isNull(), F.lit("bad_calendar_date"))
-        .when(F.year(parsed) > F.lit(max_year), F.lit("year_out_of_range"))
+        .when(~_real_date(year, month, day), F.lit("bad_calendar_date"))
+        .when(year > F.lit(max_year), F.lit("year_out_of_range"))
         .otherwise(F.lit("ok"))
     )
 
 
+def with_order_date(df: DataFrame, column: str = "order_date", max_year: int = DEFAULT_MAX_YEAR,
+                    status: str = "date_status", clean: str = "order_date_clean") -> DataFrame:
+    """``df`` plus the date status and the clean date of ``column``.
+
+    The same rules as ``date_status`` and ``parse_order_date``, computed in
+    stages so that every piece is evaluated once per row: Spark keeps a
+    projection separate when collapsing it would repeat a costly expression.
+    """
+    staged = df.withColumn("_date_part", order_date_part(column))
+    staged = staged.withColumn("_well_formed", F.coalesce(F.col("_date_part").rlike(DATE_PATTERN), F.lit(False)))
+    year, month, day = _date_fields(F.col("_date_part"))
+    staged = staged.withColumns({"_y": F.when(F.col("_well_formed"), year),
+                                 "_m": F.when(F.col("_well_formed"), month),
+                                 "_d": F.when(F.col("_well_formed"), day)})
+    y, m, d = F.col("_y"), F.col("_m"), F.col("_d")
+    staged = staged.withColumn("_real", F.coalesce(_real_date(y, m, d), F.lit(False)))
+    code = (F.when(~F.col("_well_formed"), F.lit("bad_date_format"))
+            .when(~F.col("_real"), F.lit("bad_calendar_date"))
+            .when(y > F.lit(max_year), F.lit("year_out_of_range"))
+            .otherwise(F.lit("ok")))
+    staged = staged.withColumn(status, code)
+    staged = staged.withColumn(clean, F.when(F.col(status) == "ok", F.make_date(y, m, d)))
+    return staged.drop("_date_part", "_well_formed", "_y", "_m", "_d", "_real")
+
+
 def sales_amount(quantity: Column | str, price: Column | str) -> Column:
     """Quantity times unit price in binary double precision, truncated toward zero.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.parsing import date_status, parse_id, parse_order_date, parse_price
+from starhouse.functions.parsing import parse_id, parse_price, with_order_date
 from starhouse.operators.first import first_by
 from starhouse.schema import DEFAULT_MAX_YEAR
 
@@ -32,15 +32,8 @@ def clean_master_prices(master: DataFrame) -> DataFrame:
 
 def clean_order_dates(feed: DataFrame, max_year: int = DEFAULT_MAX_YEAR) -> DataFrame:
     """One row per distinct seq: the clean order date and why it is unusable."""
-    parsed = feed.select(
-        "seq", "order_date",
-        date_status("order_date", max_year).alias("date_status"),
-    ).distinct()
-    return parsed.select(
-        "seq", "order_date",
-        F.when(F.col("date_status") == "ok", parse_order_date("order_date")).alias("order_date_clean"),
-        "date_status",
-    )
+    dated = with_order_date(feed.select("seq", "order_date").distinct(), "order_date", max_year)
+    return dated.select("seq", "order_date", "order_date_clean", "date_status")
 
 
 def cast_transaction_keys(feed: DataFrame) -> DataFrame:

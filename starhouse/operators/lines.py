@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.functions.parsing import date_status, parse_id, parse_order_date, sales_amount
+from starhouse.functions.parsing import parse_id, sales_amount, with_order_date
 from starhouse.schema import DEFAULT_MAX_YEAR, LINE_COLUMNS
 
 ACCEPTED_COLUMNS = (
@@ -29,16 +29,14 @@ ACCEPTED_COLUMNS = (
 
 def parse_lines(feed: DataFrame, max_year: int = DEFAULT_MAX_YEAR) -> DataFrame:
     """Raw line columns plus the parsed ids, date status, clean date and quantity."""
-    status = date_status("order_date", max_year)
-    return feed.select(
+    ids = feed.select(
         "seq", *LINE_COLUMNS, "landed_at",
         parse_id("order_id").alias("order_id_num"),
         parse_id("product_id").alias("product_id_num"),
         parse_id("customer_id").alias("customer_id_num"),
-        status.alias("date_status"),
-        F.when(status == "ok", parse_order_date("order_date")).alias("order_date_clean"),
         F.coalesce(F.col("quantity_ordered"), F.lit(0)).alias("quantity"),
     )
+    return with_order_date(ids, "order_date", max_year)
 
 
 def _join_master(lines: DataFrame, master: DataFrame, as_of: str | None) -> DataFrame:
