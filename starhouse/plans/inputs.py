@@ -8,7 +8,9 @@ from starhouse.operators.cleanse import effective_master, master_as_of, master_f
 from starhouse.operators.lines import classify_lines
 from starhouse.operators.star import Star, build_star
 from starhouse.schema import DEFAULT_MAX_YEAR
+from starhouse.session import checkpoint_root, list_files, new_work_dir, path_exists
 from starhouse.sources.readers import scan_master, scan_master_changes, scan_transactions, source_path
+from starhouse.warehouse import Warehouse
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -62,6 +64,39 @@ def derived_star(spark: SparkSession, source_dir: str, max_year: int = DEFAULT_M
     return build_star(classified(spark, source_dir, max_year))
 
 
+# Warehouses loaded in this process: (checkpoint root, source folder,
+# max_year, source files) -> warehouse folder.
+_LOADED: dict[tuple, str] = {}
+_LOAD_DONE = "_load_complete"
+SOURCE_TABLES = ("txn_feed", "product_master")
+
+
+def stored_warehouse(spark: SparkSession, source_dir: str, max_year: int = DEFAULT_MAX_YEAR) -> Warehouse:
+    """The warehouse holding the batch load of ``source_dir``.
+
+    The load runs once per snapshot of the source files (their paths,
+    lengths and modification times) and session work folder; later calls
+    reuse the stored warehouse, so each report reads only the fact and the
+    dimensions it joins, with filters pushed into those scans. Callers only
+    read it (or refresh the snapshot table, which no load reads).
+    """
+    files = tuple(f for t in SOURCE_TABLES for f in list_files(spark, source_path(source_dir, t)))
+    key = (checkpoint_root(spark), source_dir.rstrip("/"), max_year, files)
+    root = _LOADED.get(key)
+    if root is None or not path_exists(spark, f"{root}/{_LOAD_DONE}"):
+        root = new_work_dir(spark, "warehouse")
+        wh = Warehouse(spark, root).create()
+        wh.load(classified(spark, source_dir, max_year), count=False)
+        spark.createDataFrame([(len(files),)], "source_files int").write.parquet(f"{root}/{_LOAD_DONE}")
+        _LOADED[key] = root
+    return Warehouse(spark, root)
+
+
+def stored_star(spark: SparkSession, source_dir: str, max_year: int = DEFAULT_MAX_YEAR) -> Star:
+    """The stored star of the batch load of ``source_dir`` (see ``stored_warehouse``)."""
+    return stored_warehouse(spark, source_dir, max_year).star()
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for testing the jobs above against an
 # independent formulation. Each constant is a WITH clause over the source

@@ -1,8 +1,9 @@
 """Report jobs over the star of a batch load of the whole feed.
 
-Each job derives the star lazily from the source tables and runs one report;
-``starhouse.operators.reports`` holds the reports themselves, which run
-unchanged over a stored warehouse (``Warehouse.star()``).
+Each job runs one report over the stored warehouse of the source folder's
+batch load (``inputs.stored_star``: loaded once per snapshot of the source
+files, then reused), so a report reads only the Parquet tables it joins.
+``starhouse.operators.reports`` holds the reports themselves.
 """
 
 from __future__ import annotations
@@ -16,63 +17,63 @@ from starhouse.plans.inputs import STAR_CTE_SQL
 
 def supplier_sales_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales by supplier name, quarter and month, years pooled."""
-    return R.supplier_sales_drilldown(inputs.derived_star(spark, source_dir))
+    return R.supplier_sales_drilldown(inputs.stored_star(spark, source_dir))
 
 
 def product_month_rollup(spark: SparkSession, source_dir: str, supplier_name: str = "DJI",
                          year: int = 2019) -> DataFrame:
     """Product by month sales with subtotals, diced to one supplier name and year."""
-    return R.product_month_rollup(inputs.derived_star(spark, source_dir), supplier_name, year)
+    return R.product_month_rollup(inputs.stored_star(spark, source_dir), supplier_name, year)
 
 
 def top_weekend_products(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Top k product names by weekend sales revenue."""
-    return R.top_weekend_products(inputs.derived_star(spark, source_dir), k)
+    return R.top_weekend_products(inputs.stored_star(spark, source_dir), k)
 
 
 def top_weekend_products_ci(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Top k weekend product names, names compared ignoring case and accents."""
-    return R.top_weekend_products_ci(inputs.derived_star(spark, source_dir), k)
+    return R.top_weekend_products_ci(inputs.stored_star(spark, source_dir), k)
 
 
 def product_quarterly_pivot(spark: SparkSession, source_dir: str, year: int = 2019) -> DataFrame:
     """Quarterly sales of each product name for one year, as columns."""
-    return R.product_quarterly_pivot(inputs.derived_star(spark, source_dir), year)
+    return R.product_quarterly_pivot(inputs.stored_star(spark, source_dir), year)
 
 
 def supplier_id_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Supplier names owning more than one supplier id."""
-    return R.supplier_id_anomalies(inputs.derived_star(spark, source_dir))
+    return R.supplier_id_anomalies(inputs.stored_star(spark, source_dir))
 
 
 def store_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per store and product from the fact alone."""
-    return R.store_product_sales(inputs.derived_star(spark, source_dir))
+    return R.store_product_sales(inputs.stored_star(spark, source_dir))
 
 
 def store_slice_monthly(spark: SparkSession, source_dir: str, store_name: str = "Tech Haven") -> DataFrame:
     """Monthly product sales of one store, years pooled."""
-    return R.store_slice_monthly(inputs.derived_star(spark, source_dir), store_name)
+    return R.store_slice_monthly(inputs.stored_star(spark, source_dir), store_name)
 
 
 def supplier_monthly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales per supplier id, one row per year it sold."""
-    return R.supplier_monthly_performance(inputs.derived_star(spark, source_dir))
+    return R.supplier_monthly_performance(inputs.stored_star(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str, year: int = 2019, k: int = 5) -> DataFrame:
     """Top k customers of a year by sales, with their distinct product counts."""
-    return R.top_customers(inputs.derived_star(spark, source_dir), year, k)
+    return R.top_customers(inputs.stored_star(spark, source_dir), year, k)
 
 
 def top_customers_approx(spark: SparkSession, source_dir: str, year: int = 2019, k: int = 5) -> DataFrame:
     """Top k customers of a year with an estimated distinct product count."""
-    return R.top_customers_approx(inputs.derived_star(spark, source_dir), year, k)
+    return R.top_customers_approx(inputs.stored_star(spark, source_dir), year, k)
 
 
 def customer_store_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales per store and customer."""
-    return R.customer_store_monthly_sales(inputs.derived_star(spark, source_dir))
+    return R.customer_store_monthly_sales(inputs.stored_star(spark, source_dir))
 
 
 # ---------------------------------------------------------------------------

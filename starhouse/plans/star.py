@@ -48,7 +48,7 @@ def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact joined to all five dimensions."""
-    return reports.star_join(inputs.derived_star(spark, source_dir))
+    return reports.star_join(inputs.stored_star(spark, source_dir))
 
 
 def fact_line_grain(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def write_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarantine table a batch load writes: each distinct rejected line once."""
-    return loaded_warehouse(spark, source_dir).read(S.QUARANTINE_TABLE)
+    return inputs.stored_warehouse(spark, source_dir).read(S.QUARANTINE_TABLE)
 
 
 def _split(spark: SparkSession, source_dir: str, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -95,13 +95,12 @@ def insert_if_absent(spark: SparkSession, source_dir: str, cutoff: dt.datetime =
     stored, batch = _split(spark, source_dir, cutoff)
     wh = fresh_warehouse(spark)
     wh.load(stored)
-    _, _, appended = wh.append_absent("CUSTOMER_DIM", dim_customer(accepted_lines(batch)), keep=True)
-    return appended
+    return wh.append_absent("CUSTOMER_DIM", dim_customer(accepted_lines(batch)), keep=True).rows
 
 
 def merge_new_lines(wh: Warehouse, classified: DataFrame) -> DataFrame:
     """Insert-if-absent newly landed lines into a loaded warehouse; return the fact rows appended."""
-    return wh.load(classified, keep=(S.FACT_TABLE,))[S.FACT_TABLE][2]
+    return wh.load(classified, keep=(S.FACT_TABLE,))[S.FACT_TABLE].rows
 
 
 def incremental_warehouse_merge(spark: SparkSession, source_dir: str,
@@ -124,7 +123,7 @@ def retry_no_master(wh: Warehouse, master: DataFrame, max_year: int = S.DEFAULT_
     retried = classify_lines(
         quarantine.where(F.col("reject_reason") == "no_master").drop("reject_reason"), master, max_year)
     retried = retried.checkpoint(eager=True)
-    appended = wh.load(retried, keep=(S.FACT_TABLE,), quarantine=False)[S.FACT_TABLE][2]
+    appended = wh.load(retried, keep=(S.FACT_TABLE,), quarantine=False)[S.FACT_TABLE].rows
     outcome = retried.select("seq", F.col("reject_reason").alias("_retry_reason"),
                              F.lit(True).alias("_retried"))
     joined = quarantine.join(outcome, "seq", "left")
@@ -154,7 +153,7 @@ def register_report_views(wh: Warehouse) -> list[str]:
 
 def create_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the report views over a batch-loaded warehouse; report their row counts."""
-    names = register_report_views(loaded_warehouse(spark, source_dir))
+    names = register_report_views(inputs.stored_warehouse(spark, source_dir))
     counts = [spark.table(n).groupBy().count().select(F.lit(n).alias("view_name"),
                                                       F.col("count").alias("row_count"))
               for n in names]
@@ -174,9 +173,9 @@ def refresh_store_snapshot(wh: Warehouse) -> DataFrame:
 
 def store_product_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Materialise store and product sales after a batch load and read it back."""
-    return refresh_store_snapshot(loaded_warehouse(spark, source_dir))
+    return refresh_store_snapshot(inputs.stored_warehouse(spark, source_dir))
 
 
 def check_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violation counts of the six primary and five foreign keys of a batch load."""
-    return integrity_of(loaded_warehouse(spark, source_dir).star())
+    return integrity_of(inputs.stored_star(spark, source_dir))

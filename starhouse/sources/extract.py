@@ -46,7 +46,9 @@ def extract_slice(spark: SparkSession, feed: DataFrame, landing: str,
         high_water = high_water_mark(spark, landing)
     rows = feed if high_water is None else feed.where(F.col("seq") > F.lit(high_water))
     target = slice_path(landing, high_water)
-    (rows.distinct().repartitionByRange("seq").sortWithinPartitions("seq")
+    # Range partitioning on seq also clusters the copies of a seq, so the
+    # de-duplication runs inside the same partitions: one shuffle in all.
+    (rows.repartitionByRange("seq").distinct().sortWithinPartitions("seq")
      .write.mode("overwrite").parquet(target))
     written = spark.read.schema(S.TXN_FEED).parquet(target)
     stats = written.agg(F.max("seq").alias("to_seq"), F.count(F.lit(1)).alias("rows")).first()

@@ -65,7 +65,7 @@ def start_warehouse_stream(
     def load_chunk(chunk: DataFrame, batch_id: int) -> None:
         classified = classify_lines(chunk, master_for_chunk(), max_year, as_of)
         hook = (lambda: after_dimensions(batch_id)) if after_dimensions else None
-        warehouse.load(classified, after_dimensions=hook)
+        warehouse.load(classified, count=False, after_dimensions=hook)
 
     writer = lines.writeStream.foreachBatch(load_chunk).option("checkpointLocation", checkpoint)
     if processing_time:

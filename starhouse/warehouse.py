@@ -17,6 +17,7 @@ explicit quarantine update of a reprocess and the full-refresh snapshot.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,36 @@ LOADED_TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
 }
 
 
+@dataclass(frozen=True)
+class Append:
+    """Outcome of one insert-if-absent write."""
+
+    written: int | None
+    stored: int | None
+    rows: DataFrame | None
+
+
+# Source column of each single-column table key among the classified lines.
+KEY_SOURCES = {
+    "PRODUCT_DIM": "product_id_num",
+    "SUPPLIER_DIM": "supplier_id",
+    "CUSTOMER_DIM": "customer_id_num",
+    "STORE_DIM": "store_id",
+    "TIME_DIM": "order_date_clean",
+    S.FACT_TABLE: "order_id_num",
+}
+
+
+def key_bounds(classified: DataFrame) -> dict[str, tuple]:
+    """Lowest and highest key of each table among the accepted lines (one pass)."""
+    accepted = classified.where(F.col("reject_reason").isNull())
+    aggs = []
+    for table, column in KEY_SOURCES.items():
+        aggs += [F.min(column).alias(f"{table}_lo"), F.max(column).alias(f"{table}_hi")]
+    row = accepted.agg(*aggs).first()
+    return {t: (row[f"{t}_lo"], row[f"{t}_hi"]) for t in KEY_SOURCES}
+
+
 class Warehouse:
     """The star, the quarantine and the snapshot table under one root folder."""
 
@@ -71,8 +102,13 @@ class Warehouse:
         return self.read(table).count()
 
     # ------------------------------------------------------------ loading
-    def absent_rows(self, table: str, rows: DataFrame) -> DataFrame:
-        """Rows of ``rows`` whose key is not stored in ``table`` yet."""
+    def absent_rows(self, table: str, rows: DataFrame, bounds: tuple | None = None) -> DataFrame:
+        """Rows of ``rows`` whose key is not stored in ``table`` yet.
+
+        ``bounds`` (lowest, highest) of a single-column key restricts the
+        stored keys read to that range; the filter reaches the Parquet scan,
+        so row groups outside the batch's key range are skipped.
+        """
         schema, keys = LOADED_TABLES[table]
         stored = self.read(table)
         rows = rows.select(*schema.fieldNames())
@@ -82,49 +118,61 @@ class Warehouse:
             stored_keys = stored.select(F.struct(*keys).alias("_key"))
             return rows.join(stored_keys, F.struct(*[rows[k] for k in keys]) == stored_keys["_key"],
                              "left_anti")
-        return rows.join(stored.select(*keys), list(keys), "left_anti")
+        stored_keys = stored.select(*keys)
+        if bounds is not None and len(keys) == 1 and None not in bounds:
+            stored_keys = stored_keys.where(F.col(keys[0]).between(F.lit(bounds[0]), F.lit(bounds[1])))
+        return rows.join(stored_keys, list(keys), "left_anti")
 
-    def append_absent(self, table: str, rows: DataFrame, keep: bool = False) -> tuple[int, int, DataFrame | None]:
+    def append_absent(self, table: str, rows: DataFrame, keep: bool = False, count: bool = True,
+                      bounds: tuple | None = None) -> Append:
         """Append rows with new keys.
 
-        Returns (rows written, rows stored after, appended rows). With
-        ``keep`` the appended rows are first frozen by a reliable checkpoint
-        so they can be returned after the table has changed; otherwise they
-        are written straight through and not returned.
+        With ``keep`` the appended rows are first frozen by a reliable
+        checkpoint so they can be returned after the table has changed.
+        With ``count`` the stored rows are counted before and after (a
+        footer read per file; streaming loads skip it). Rows are written
+        sorted by key within each file, which keeps Parquet min/max
+        statistics tight for later key-range reads.
         """
-        before = self.count(table)
-        delta = self.absent_rows(table, rows)
+        before = self.count(table) if count else None
+        delta = self.absent_rows(table, rows, bounds)
         if keep:
             delta = delta.checkpoint(eager=True)
-        delta.write.mode("append").parquet(self.path(table))
-        after = self.count(table)
-        return after - before, after, delta if keep else None
-
-    def load(self, classified: DataFrame, keep: tuple[str, ...] = (),
-             quarantine: bool = True,
-             after_dimensions: Callable[[], None] | None = None) -> dict[str, tuple[int, int, DataFrame | None]]:
+        keys = LOADED_TABLES[table][1]
+        delta.sortWithinPartitions(*keys).write.mode("append").parquet(self.path(table))
+        after = self.count(table) if count else None
+        written = after - before if count else None
+        return Append(written, after, delta if keep else None)
+
+    def load(self, classified: DataFrame, keep: tuple[str, ...] = (), quarantine: bool = True,
+             count: bool = True, after_dimensions: Callable[[], None] | None = None) -> dict[str, Append]:
         """Insert-if-absent the star and quarantine of ``classified`` lines.
 
         Five dimensions first, then the fact, then the quarantine. The
         classified lines feed all seven writes, so they are persisted for the
         duration of the load; a lost block is recomputed from its short
-        lineage (scan, parse, master join). Tables named in ``keep`` also
-        return their appended rows. ``after_dimensions`` runs between the
-        dimension and fact writes (a hook for progress reporting and for
-        testing recovery from a stop at that point).
+        lineage (scan, parse, master join). One pass over them gives the key
+        range of every table, which bounds the stored keys each anti-join
+        reads. Tables named in ``keep`` also return their appended rows.
+        ``after_dimensions`` runs between the dimension and fact writes (a
+        hook for progress reporting and for testing recovery from a stop at
+        that point).
         """
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             star = build_star(classified)
-            result: dict[str, tuple[int, int, DataFrame | None]] = {}
+            bounds = key_bounds(classified)
+            result: dict[str, Append] = {}
             for table in S.DIMENSION_TABLES:
-                result[table] = self.append_absent(table, star.table(table), table in keep)
+                result[table] = self.append_absent(table, star.table(table), table in keep, count,
+                                                   bounds.get(table))
             if after_dimensions is not None:
                 after_dimensions()
-            result[S.FACT_TABLE] = self.append_absent(S.FACT_TABLE, star.fact, S.FACT_TABLE in keep)
+            result[S.FACT_TABLE] = self.append_absent(S.FACT_TABLE, star.fact, S.FACT_TABLE in keep, count,
+                                                      bounds.get(S.FACT_TABLE))
             if quarantine:
                 result[S.QUARANTINE_TABLE] = self.append_absent(
-                    S.QUARANTINE_TABLE, quarantine_rows(classified), S.QUARANTINE_TABLE in keep)
+                    S.QUARANTINE_TABLE, quarantine_rows(classified), S.QUARANTINE_TABLE in keep, count)
             return result
         finally:
             classified.unpersist()
@@ -145,8 +193,8 @@ class Warehouse:
         rows.select(*self.schema_of(table).fieldNames()).write.mode("overwrite").parquet(self.path(table))
 
 
-def load_counts(result: dict[str, tuple[int, int, DataFrame | None]], spark: SparkSession,
+def load_counts(result: dict[str, Append], spark: SparkSession,
                 tables: Sequence[str] = (*S.DIMENSION_TABLES, S.FACT_TABLE)) -> DataFrame:
-    """The per-table write report as a DataFrame."""
-    rows = [(t, result[t][0], result[t][1]) for t in tables]
+    """The per-table write report as a (small, one row per table) DataFrame."""
+    rows = [(t, result[t].written, result[t].stored) for t in tables]
     return spark.createDataFrame(rows, "table_name string, rows_written long, rows_stored long")

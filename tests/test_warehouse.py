@@ -36,10 +36,10 @@ def test_load_equals_derived_star_and_rerun_changes_nothing(spark, source, tmp_d
     for t in S.STAR_TABLES:
         assert multiset([tuple(r) for r in wh.read(t).collect()]) == \
             multiset([tuple(r) for r in star.table(t).collect()]), t
-    assert first[S.FACT_TABLE][0] == first[S.FACT_TABLE][1] == star.fact.count()
+    assert first[S.FACT_TABLE].written == first[S.FACT_TABLE].stored == star.fact.count()
     before = snapshot(wh)
     again = wh.load(classified)
-    assert all(again[t][0] == 0 for t in ALL_TABLES)
+    assert all(again[t].written == 0 for t in ALL_TABLES)
     assert snapshot(wh) == before
     # A feed with every line delivered twice more changes nothing either.
     tripled = inputs.feed(spark, source)
