@@ -12,6 +12,7 @@ from pyspark.sql.utils import StreamingQueryException
 from starhouse import schema as S
 from starhouse.operators.cleanse import master_as_of, master_first_per_product
 from starhouse.operators.lines import classify_lines
+from starhouse.plans import inputs
 from starhouse.sources.extract import extract_slice, landed_lines
 from starhouse.streaming import landing_stream, start_warehouse_stream
 from starhouse.warehouse import Warehouse
@@ -118,3 +119,23 @@ def test_extract_resumes_without_gap_or_repeat(spark, tmp_dir):
     feed_df(spark).write.parquet(feed_path)
     plan = plan_text(spark.read.parquet(feed_path).where(F.col("seq") > 3))
     assert "GreaterThan(seq,3)" in plan
+
+
+def test_rounds_of_extract_and_stream_equal_batch_on_odd_tables(spark, tmp_dir, test_data_dir):
+    source = f"{test_data_dir}/odd"
+    feed = inputs.feed(spark, source)
+    cuts = sorted(feed.selectExpr("percentile(seq, array(0.33, 0.66)) AS p").first()["p"])
+    landing, wh = f"{tmp_dir}/landing", Warehouse(spark, f"{tmp_dir}/wh")
+
+    def master():
+        return master_first_per_product(inputs.master(spark, source))
+
+    for limit in [*cuts, None]:
+        arrived = feed if limit is None else feed.where(F.col("seq") <= int(limit))
+        extract_slice(spark, arrived, landing)
+        run = start_warehouse_stream(landing_stream(spark, f"{landing}/slice_from_*"), wh, master,
+                                     f"{tmp_dir}/ck")
+        run.awaitTermination()
+    reference = Warehouse(spark, f"{tmp_dir}/ref").create()
+    reference.load(inputs.classified(spark, source))
+    assert snapshot(wh) == snapshot(reference)
