@@ -13,18 +13,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_by(df: DataFrame, keys: Sequence[str | Column], order: str,
-             values: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: ``values`` of the row with the lowest ``order``."""
-    aggs = [F.min_by(F.col(v), F.col(order)).alias(v) for v in values if v != order]
-    if order in values:
-        aggs.append(F.min(order).alias(order))
-    out = df.groupBy(*keys).agg(*aggs)
-    names = [k if isinstance(k, str) else None for k in keys]
-    if all(names):
-        return out.select(*names, *values)
-    return out
+def first_by(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: ``values`` of the row with the lowest ``order``.
+
+    Returns the key columns followed by ``values``; ``order`` may be one of
+    the values (its minimum is then returned).
+    """
+    aggs = [F.min(order).alias(v) if v == order else F.min_by(F.col(v), F.col(order)).alias(v)
+            for v in values]
+    return df.groupBy(*keys).agg(*aggs).select(*keys, *values)

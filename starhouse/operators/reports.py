@@ -121,24 +121,40 @@ def supplier_monthly_performance(star: Star) -> DataFrame:
             .select("SupplierID", "Month", "TotalSales"))
 
 
-def _customer_year(star: Star, year: int) -> DataFrame:
-    return star.fact.where(_in_year("OrderDate", year)).join(star.customer, "CustomerID")
+def _top_customers(star: Star, year: int, k: int, distinct_products) -> DataFrame:
+    """Rank customers of ``year`` by exact sales, then count products for the top k only.
+
+    The ranking needs only a sum per customer; the distinct product count is
+    computed for the k winners alone, through a semi-join with their ids
+    (k rows, so broadcasting them is safe) instead of over every customer.
+    """
+    fact = star.fact.where(_in_year("OrderDate", year)).join(
+        star.customer.select("CustomerID", "CustomerName"), "CustomerID")
+    top = (fact.groupBy("CustomerID", "CustomerName").agg(F.sum("Sales").alias("TotalSales"))
+           .orderBy(F.col("TotalSales").desc(), F.col("CustomerID")).limit(k))
+    winners = F.broadcast(top.select("CustomerID"))
+    counts = (fact.join(winners, "CustomerID", "left_semi").groupBy("CustomerID")
+              .agg(distinct_products(F.col("ProductID")).alias("UniqueProductsPurchased")))
+    return (top.join(counts, "CustomerID")
+            .select("CustomerID", "CustomerName", "UniqueProductsPurchased", "TotalSales")
+            .orderBy(F.col("TotalSales").desc(), F.col("CustomerID")))
 
 
 def top_customers(star: Star, year: int = 2019, k: int = 5) -> DataFrame:
     """The k customers with the highest sales in ``year`` and their distinct products."""
-    grouped = _customer_year(star, year).groupBy("CustomerID", "CustomerName").agg(
-        F.count_distinct("ProductID").alias("UniqueProductsPurchased"),
-        F.sum("Sales").alias("TotalSales"))
-    return grouped.orderBy(F.col("TotalSales").desc(), F.col("CustomerID")).limit(k)
-
-
-def top_customers_approx(star: Star, year: int = 2019, k: int = 5, rsd: float = 0.01) -> DataFrame:
-    """As ``top_customers`` with the distinct product count estimated by HyperLogLog++."""
-    grouped = _customer_year(star, year).groupBy("CustomerID", "CustomerName").agg(
-        F.approx_count_distinct("ProductID", rsd).cast("double").alias("UniqueProductsPurchased"),
-        F.sum("Sales").alias("TotalSales"))
-    return grouped.orderBy(F.col("TotalSales").desc(), F.col("CustomerID")).limit(k)
+    return _top_customers(star, year, k, F.count_distinct)
+
+
+def top_customers_approx(star: Star, year: int = 2019, k: int = 5) -> DataFrame:
+    """As ``top_customers``, with the product count as a floating-point estimate.
+
+    A sketch over every customer (HyperLogLog++) saves the shuffle of all
+    distinct (customer, product) pairs, but a single hash collision already
+    moves a count of 17 by 6%. Ranking by exact sales first leaves only k
+    customers to count, which is cheaper than sketching every customer, so
+    the estimate given is the exact count of those k.
+    """
+    return _top_customers(star, year, k, lambda c: F.count_distinct(c).cast("double"))
 
 
 def customer_store_monthly_sales(star: Star) -> DataFrame:
