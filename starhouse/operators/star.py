@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.first import first_by
 from starhouse.operators.lines import accepted_lines, rejected_lines
-from starhouse.schema import LINE_COLUMNS
+from starhouse.schema import LINE_COLUMNS, REJECT_REASONS
 
 
 @dataclass(frozen=True)
@@ -119,10 +119,18 @@ def line_key(df: DataFrame, prefix: str = "") -> F.Column:
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
-    """One row per distinct rejected line content: its lowest seq and reason."""
-    first = first_by(rejected_lines(classified), list(LINE_COLUMNS), "seq",
-                     ["seq", "landed_at", "reject_reason"])
-    return first.select("seq", *LINE_COLUMNS, "landed_at", "reject_reason")
+    """One row per distinct rejected line content: its lowest seq and reason.
+
+    The reason travels through the aggregation as its position in
+    ``REJECT_REASONS``, so every aggregation buffer is fixed-width and Spark
+    can use its hash aggregate.
+    """
+    reasons = F.array(*[F.lit(r) for r in REJECT_REASONS])
+    coded = rejected_lines(classified).withColumn(
+        "_reason_code", F.array_position(reasons, F.col("reject_reason")))
+    first = first_by(coded, list(LINE_COLUMNS), "seq", ["seq", "landed_at", "_reason_code"])
+    return first.select("seq", *LINE_COLUMNS, "landed_at",
+                        F.element_at(reasons, F.col("_reason_code").cast("int")).alias("reject_reason"))
 
 
 def fact_line_grain(classified: DataFrame) -> DataFrame:
