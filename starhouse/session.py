@@ -60,9 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "for checkpoints and work tables"
         )
     root = tempfile.mkdtemp(prefix="starhouse-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
