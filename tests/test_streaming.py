@@ -12,7 +12,7 @@ from pyspark.sql.utils import StreamingQueryException
 from starhouse import schema as S
 from starhouse.operators.cleanse import master_as_of, master_first_per_product
 from starhouse.operators.lines import classify_lines
-from starhouse.plans import inputs
+from starhouse.plans import inputs, streaming
 from starhouse.sources.extract import extract_slice, landed_lines
 from starhouse.streaming import landing_stream, start_warehouse_stream
 from starhouse.warehouse import Warehouse
@@ -139,3 +139,10 @@ def test_rounds_of_extract_and_stream_equal_batch_on_odd_tables(spark, tmp_dir,
     reference = Warehouse(spark, f"{tmp_dir}/ref").create()
     reference.load(inputs.classified(spark, source))
     assert snapshot(wh) == snapshot(reference)
+
+
+def test_live_master_stream_equals_its_batch_definition(spark, test_data_dir):
+    source = f"{test_data_dir}/odd"
+    streamed = streaming.stream_load_live_master(spark, source)
+    batch = streaming.batch_load_live_master(spark, source)
+    assert multiset([tuple(r) for r in streamed.collect()]) == multiset([tuple(r) for r in batch.collect()])
