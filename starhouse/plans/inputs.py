@@ -85,7 +85,7 @@ def stored_warehouse(spark: SparkSession, source_dir: str, max_year: int = DEFAU
     root = _LOADED.get(key)
     if root is None or not path_exists(spark, f"{root}/{_LOAD_DONE}"):
         root = new_work_dir(spark, "warehouse")
-        wh = Warehouse(spark, root).create()
+        wh = Warehouse(spark, root)
         wh.load(classified(spark, source_dir, max_year), count=False)
         spark.createDataFrame([(len(files),)], "source_files int").write.parquet(f"{root}/{_LOAD_DONE}")
         _LOADED[key] = root

@@ -1,8 +1,10 @@
-"""Streaming and extract jobs: land the feed, then load it continuously.
+"""Streaming and extract jobs.
 
-The jobs land the feed with the incremental extract (a Spark copy of the
-source table into a landing folder under the checkpoint root), then stream
-the landing folder into a fresh warehouse and return its final fact.
+The streaming jobs read the feed table's files as a file stream (the feed
+folder is where new lines land), load them into a fresh warehouse under the
+checkpoint root and return its final fact. ``incremental_extract`` copies
+new lines from a feed into a landing folder for a stream to read, when the
+feed itself cannot be streamed.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from starhouse.plans import inputs
 from starhouse.plans.warehouse import fresh_warehouse
 from starhouse.session import new_work_dir
 from starhouse.sources.extract import extract_slice
+from starhouse.sources.readers import source_path
 from starhouse.streaming.loader import landing_stream, start_warehouse_stream
 from starhouse.warehouse import Warehouse
 
@@ -28,32 +31,36 @@ def incremental_extract(spark: SparkSession, source_dir: str, high_water: int |
                          resume=high_water is None)
 
 
-def stream_into(spark: SparkSession, landing: str, wh: Warehouse, master_for_chunk, checkpoint: str,
-                as_of: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Run the warehouse stream over everything landed, then stop."""
-    lines = landing_stream(spark, f"{landing}/slice_from_*", max_files_per_trigger)
+def stream_into(spark: SparkSession, lines_glob: str, wh: Warehouse, master_for_chunk, checkpoint: str,
+                as_of: str | None = None, max_files_per_trigger: int | None = None,
+                sample_path: str | None = None) -> None:
+    """Run the warehouse stream over every file matching ``lines_glob``, then stop."""
+    lines = landing_stream(spark, lines_glob, max_files_per_trigger, sample_path)
     query = start_warehouse_stream(lines, wh, master_for_chunk, checkpoint, as_of=as_of)
     query.awaitTermination()
 
 
+def feed_stream_glob(source_dir: str) -> str:
+    """A glob naming the feed table, whether it is one file or a folder of files."""
+    return source_path(source_dir, "txn_feed") + "*"
+
+
 def stream_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the feed, stream it into a fresh warehouse, and return the final fact."""
-    landing = new_work_dir(spark, "landing")
-    extract_slice(spark, inputs.feed(spark, source_dir), landing)
+    """Stream the feed into a fresh warehouse and return the final fact."""
     wh = fresh_warehouse(spark)
-    stream_into(spark, landing, wh, lambda: inputs.master_first(spark, source_dir),
-                new_work_dir(spark, "stream-checkpoint"))
+    stream_into(spark, feed_stream_glob(source_dir), wh, lambda: inputs.master_first(spark, source_dir),
+                new_work_dir(spark, "stream-checkpoint"),
+                sample_path=source_path(source_dir, "txn_feed"))
     return wh.read(S.FACT_TABLE)
 
 
 def stream_load_live_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """As ``stream_warehouse_load`` with each line meeting the master in force when it landed."""
-    landing = new_work_dir(spark, "landing")
-    extract_slice(spark, inputs.feed(spark, source_dir), landing)
     wh = fresh_warehouse(spark)
-    stream_into(spark, landing, wh,
+    stream_into(spark, feed_stream_glob(source_dir), wh,
                 lambda: master_as_of(inputs.master(spark, source_dir), inputs.changes(spark, source_dir)),
-                new_work_dir(spark, "stream-checkpoint"), as_of="landed_at")
+                new_work_dir(spark, "stream-checkpoint"), as_of="landed_at",
+                sample_path=source_path(source_dir, "txn_feed"))
     return wh.read(S.FACT_TABLE)
 
 

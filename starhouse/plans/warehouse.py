@@ -52,14 +52,14 @@ REPORT_VIEWS_SQL = {
 
 
 def fresh_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
-    """An empty warehouse in a new folder under the checkpoint root."""
-    return Warehouse(spark, new_work_dir(spark, name)).create()
+    """A warehouse in a new folder under the checkpoint root; tables appear as loads write them."""
+    return Warehouse(spark, new_work_dir(spark, name))
 
 
 def loaded_warehouse(spark: SparkSession, source_dir: str, max_year: int = S.DEFAULT_MAX_YEAR) -> Warehouse:
     """A fresh warehouse holding the batch load of the whole feed."""
     wh = fresh_warehouse(spark)
-    wh.load(inputs.classified(spark, source_dir, max_year))
+    wh.load(inputs.classified(spark, source_dir, max_year), count=False)
     return wh
 
 
@@ -94,13 +94,13 @@ def insert_if_absent(spark: SparkSession, source_dir: str, cutoff: dt.datetime =
     """
     stored, batch = _split(spark, source_dir, cutoff)
     wh = fresh_warehouse(spark)
-    wh.load(stored)
+    wh.load(stored, count=False)
     return wh.append_absent("CUSTOMER_DIM", dim_customer(accepted_lines(batch)), keep=True).rows
 
 
 def merge_new_lines(wh: Warehouse, classified: DataFrame) -> DataFrame:
     """Insert-if-absent newly landed lines into a loaded warehouse; return the fact rows appended."""
-    return wh.load(classified, keep=(S.FACT_TABLE,))[S.FACT_TABLE].rows
+    return wh.load(classified, keep=(S.FACT_TABLE,), count=False)[S.FACT_TABLE].rows
 
 
 def incremental_warehouse_merge(spark: SparkSession, source_dir: str,
@@ -108,7 +108,7 @@ def incremental_warehouse_merge(spark: SparkSession, source_dir: str,
     """Merge lines landed from ``cutoff`` on into the warehouse of the earlier lines."""
     stored, batch = _split(spark, source_dir, cutoff)
     wh = fresh_warehouse(spark)
-    wh.load(stored)
+    wh.load(stored, count=False)
     return merge_new_lines(wh, batch)
 
 
@@ -123,7 +123,7 @@ def retry_no_master(wh: Warehouse, master: DataFrame, max_year: int = S.DEFAULT_
     retried = classify_lines(
         quarantine.where(F.col("reject_reason") == "no_master").drop("reject_reason"), master, max_year)
     retried = retried.checkpoint(eager=True)
-    appended = wh.load(retried, keep=(S.FACT_TABLE,), quarantine=False)[S.FACT_TABLE].rows
+    appended = wh.load(retried, keep=(S.FACT_TABLE,), quarantine=False, count=False)[S.FACT_TABLE].rows
     outcome = retried.select("seq", F.col("reject_reason").alias("_retry_reason"),
                              F.lit(True).alias("_retried"))
     joined = quarantine.join(outcome, "seq", "left")

@@ -89,7 +89,12 @@ class Warehouse:
         return self
 
     def read(self, table: str) -> DataFrame:
-        """A stored table with its declared schema; the file list is taken now."""
+        """A stored table with its declared schema; the file list is taken now.
+
+        A table not written yet reads as empty.
+        """
+        if not path_exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], self.schema_of(table))
         return self.spark.read.schema(self.schema_of(table)).parquet(self.path(table))
 
     def star(self) -> Star:

@@ -12,12 +12,12 @@ from pyspark.sql.utils import StreamingQueryException
 from starhouse import schema as S
 from starhouse.operators.cleanse import master_as_of, master_first_per_product
 from starhouse.operators.lines import classify_lines
-from starhouse.plans import inputs, streaming
+from starhouse.plans import inputs, streaming, warehouse
 from starhouse.sources.extract import extract_slice, landed_lines
 from starhouse.streaming import landing_stream, start_warehouse_stream
 from starhouse.warehouse import Warehouse
 from tests.compare import multiset, plan_text
-from tests.fixture_tables import T0, TXN_ROWS, feed_df, feed_rows, master_df
+from tests.fixture_tables import T0, TXN_ROWS, feed_df, feed_rows, master_df, write_sources
 
 ALL_TABLES = (*S.DIMENSION_TABLES, S.FACT_TABLE, S.QUARANTINE_TABLE)
 
@@ -146,3 +146,11 @@ def test_live_master_stream_equals_its_batch_definition(spark, test_data_dir):
     streamed = streaming.stream_load_live_master(spark, source)
     batch = streaming.batch_load_live_master(spark, source)
     assert multiset([tuple(r) for r in streamed.collect()]) == multiset([tuple(r) for r in batch.collect()])
+
+
+def test_stream_job_reads_a_feed_folder(spark, tmp_dir):
+    source = write_sources(spark, f"{tmp_dir}/sources")
+    streamed = streaming.stream_warehouse_load(spark, source)
+    batch = warehouse.batch_warehouse_load(spark, source)
+    assert multiset([tuple(r) for r in streamed.collect()]) == multiset([tuple(r) for r in batch.collect()])
+    assert streamed.count() == 6
