@@ -9,25 +9,10 @@ from starhouse.operators.lines import classify_lines
 from starhouse.operators.star import Star, build_star
 from starhouse.schema import DEFAULT_MAX_YEAR
 from starhouse.session import checkpoint_root, list_files, new_work_dir, path_exists
-from starhouse.sources.readers import scan_master, scan_master_changes, scan_transactions, source_path
+from starhouse.sources.readers import scan_master, scan_master_changes, scan_transactions, source_path, spread
 from starhouse.warehouse import Warehouse
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
-
-    A feed stored as a few large row groups would otherwise be parsed by a
-    few tasks. A feed of many files already gives enough splits and is left
-    as it is, so this adds no shuffle at scale. Hashing on ``seq`` needs no
-    pre-sort and already clusters the copies of a seq, so a later
-    de-duplication by seq reuses this partitioning.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "seq")
-    return df
-
-
 def feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return spread(scan_transactions(spark, source_path(source_dir, "txn_feed")))
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starhouse import schema as S
 from starhouse.operators.lines import classify_lines
-from starhouse.sources.readers import check_schema
+from starhouse.sources.readers import check_schema, spread
 from starhouse.warehouse import Warehouse
 
 
@@ -63,7 +63,7 @@ def start_warehouse_stream(
     warehouse.create()
 
     def load_chunk(chunk: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(chunk, master_for_chunk(), max_year, as_of)
+        classified = classify_lines(spread(chunk), master_for_chunk(), max_year, as_of)
         hook = (lambda: after_dimensions(batch_id)) if after_dimensions else None
         warehouse.load(classified, count=False, after_dimensions=hook)
 
