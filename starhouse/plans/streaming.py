@@ -54,6 +54,15 @@ def stream_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read(S.FACT_TABLE)
 
 
+def stream_load_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed into a fresh warehouse and return its load log, one row per micro-batch."""
+    wh = fresh_warehouse(spark)
+    stream_into(spark, feed_stream_glob(source_dir), wh, lambda: inputs.master_first(spark, source_dir),
+                new_work_dir(spark, "stream-checkpoint"),
+                sample_path=source_path(source_dir, "txn_feed"))
+    return wh.read(S.LOAD_LOG_TABLE)
+
+
 def stream_load_live_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """As ``stream_warehouse_load`` with each line meeting the master in force when it landed."""
     wh = fresh_warehouse(spark)

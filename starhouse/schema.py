@@ -126,6 +126,18 @@ STOREANALYSIS_TABLE = T.StructType(
     ]
 )
 
+LOAD_LOG = T.StructType(
+    [
+        T.StructField("load_id", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("stored_lines", T.LongType()),
+        T.StructField("accepted_lines", T.LongType()),
+        T.StructField("rejected_lines", T.LongType()),
+        T.StructField("min_seq", T.LongType()),
+        T.StructField("max_seq", T.LongType()),
+    ]
+)
+
 # Table name -> (schema, key columns). Dimensions come before the fact so
 # that a load writes every member before any fact row that refers to it.
 STAR_TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
@@ -141,6 +153,7 @@ DIMENSION_TABLES = ("PRODUCT_DIM", "SUPPLIER_DIM", "CUSTOMER_DIM", "STORE_DIM",
 FACT_TABLE = "Transactions_Fact"
 QUARANTINE_TABLE = "QUARANTINE"
 SNAPSHOT_TABLE = "STOREANALYSIS_TABLE"
+LOAD_LOG_TABLE = "LOAD_LOG"
 
 # Reject reasons in the order they are tested; the first that applies wins.
 REJECT_REASONS = (

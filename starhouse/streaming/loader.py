@@ -61,11 +61,13 @@ def start_warehouse_stream(
     and the fact writes.
     """
     warehouse.create()
+    # Log rows are keyed by stream and batch, so a replayed batch logs once.
+    stream_name = checkpoint.rstrip("/").rsplit("/", 1)[-1]
 
     def load_chunk(chunk: DataFrame, batch_id: int) -> None:
         classified = classify_lines(spread(chunk), master_for_chunk(), max_year, as_of)
         hook = (lambda: after_dimensions(batch_id)) if after_dimensions else None
-        warehouse.load(classified, count=False, after_dimensions=hook)
+        warehouse.load(classified, count=False, after_dimensions=hook, load_id=f"{stream_name}-batch-{batch_id:06d}")
 
     writer = lines.writeStream.foreachBatch(load_chunk).option("checkpointLocation", checkpoint)
     if processing_time:

@@ -16,6 +16,8 @@ explicit quarantine update of a reprocess and the full-refresh snapshot.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -32,6 +34,7 @@ from starhouse.session import path_exists
 LOADED_TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     **S.STAR_TABLES,
     S.QUARANTINE_TABLE: (S.QUARANTINE, S.LINE_COLUMNS),
+    S.LOAD_LOG_TABLE: (S.LOAD_LOG, ("load_id",)),
 }
 
 
@@ -55,14 +58,20 @@ KEY_SOURCES = {
 }
 
 
-def key_bounds(classified: DataFrame) -> dict[str, tuple]:
-    """Lowest and highest key of each table among the accepted lines (one pass)."""
-    accepted = classified.where(F.col("reject_reason").isNull())
-    aggs = []
+def load_stats(classified: DataFrame) -> dict:
+    """One pass over the classified lines: line counts, the seq range and the
+    lowest and highest key of each table among the accepted lines."""
+    accepted = F.col("reject_reason").isNull()
+    aggs = [F.count(F.lit(1)).alias("stored_lines"),
+            F.count(F.when(accepted, 1)).alias("accepted_lines"),
+            F.count(F.when(~accepted, 1)).alias("rejected_lines"),
+            F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq")]
     for table, column in KEY_SOURCES.items():
-        aggs += [F.min(column).alias(f"{table}_lo"), F.max(column).alias(f"{table}_hi")]
-    row = accepted.agg(*aggs).first()
-    return {t: (row[f"{t}_lo"], row[f"{t}_hi"]) for t in KEY_SOURCES}
+        aggs += [F.min(F.when(accepted, F.col(column))).alias(f"{table}_lo"),
+                 F.max(F.when(accepted, F.col(column))).alias(f"{table}_hi")]
+    row = classified.agg(*aggs).first().asDict()
+    row["bounds"] = {t: (row[f"{t}_lo"], row[f"{t}_hi"]) for t in KEY_SOURCES}
+    return row
 
 
 class Warehouse:
@@ -150,23 +159,27 @@ class Warehouse:
         return Append(written, after, delta if keep else None)
 
     def load(self, classified: DataFrame, keep: tuple[str, ...] = (), quarantine: bool = True,
-             count: bool = True, after_dimensions: Callable[[], None] | None = None) -> dict[str, Append]:
+             count: bool = True, after_dimensions: Callable[[], None] | None = None,
+             load_id: str | None = None) -> dict[str, Append]:
         """Insert-if-absent the star and quarantine of ``classified`` lines.
 
-        Five dimensions first, then the fact, then the quarantine. The
-        classified lines feed all seven writes, so they are persisted for the
-        duration of the load; a lost block is recomputed from its short
-        lineage (scan, parse, master join). One pass over them gives the key
-        range of every table, which bounds the stored keys each anti-join
-        reads. Tables named in ``keep`` also return their appended rows.
+        Five dimensions first, then the fact, then the quarantine, then one
+        row in the load log. The classified lines feed all the writes, so
+        they are persisted for the duration of the load; a lost block is
+        recomputed from its short lineage (scan, parse, master join). One
+        pass over them gives the line counts for the log and the key range
+        of every table, which bounds the stored keys each anti-join reads.
+        Tables named in ``keep`` also return their appended rows.
         ``after_dimensions`` runs between the dimension and fact writes (a
         hook for progress reporting and for testing recovery from a stop at
-        that point).
+        that point). ``load_id`` names the load in the log (a streamed
+        micro-batch passes its batch id, so a replayed batch logs once).
         """
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             star = build_star(classified)
-            bounds = key_bounds(classified)
+            stats = load_stats(classified)
+            bounds = stats["bounds"]
             result: dict[str, Append] = {}
             for table in S.DIMENSION_TABLES:
                 result[table] = self.append_absent(table, star.table(table), table in keep, count,
@@ -178,10 +191,16 @@ class Warehouse:
             if quarantine:
                 result[S.QUARANTINE_TABLE] = self.append_absent(
                     S.QUARANTINE_TABLE, quarantine_rows(classified), S.QUARANTINE_TABLE in keep, count)
+            self._log(load_id or f"load-{uuid.uuid4().hex[:12]}", stats)
             return result
         finally:
             classified.unpersist()
 
+    def _log(self, load_id: str, stats: dict) -> None:
+        row = (load_id, dt.datetime.now(dt.timezone.utc), stats["stored_lines"], stats["accepted_lines"],
+               stats["rejected_lines"], stats["min_seq"], stats["max_seq"])
+        self.append_absent(S.LOAD_LOG_TABLE, self.spark.createDataFrame([row], S.LOAD_LOG), count=False)
+
     # ------------------------------------------------------------ rewrites
     def replace(self, table: str, rows: DataFrame, staging: str) -> None:
         """Replace a stored table's content with ``rows`` computed from it.

@@ -62,6 +62,9 @@ def test_chunked_stream_equals_batch(spark, tmp_dir):
     reference = batch_reference(spark, f"{tmp_dir}/ref", [r for c in CHUNKS for r in c])
     assert snapshot(wh) == snapshot(reference)
     assert wh.count(S.FACT_TABLE) == 6
+    log = sorted(tuple(r)[2:] for r in wh.read(S.LOAD_LOG_TABLE).collect())
+    # Per chunk: stored lines, accepted, rejected, lowest and highest seq.
+    assert log == sorted([(2, 2, 0, 1, 2), (8, 5, 3, 2, 9), (6, 3, 3, 2, 14)])
 
 
 def test_restart_after_stop_between_dimensions_and_fact(spark, tmp_dir):
@@ -80,6 +83,9 @@ def test_restart_after_stop_between_dimensions_and_fact(spark, tmp_dir):
     run_stream(spark, f"{tmp_dir}/landing", wh, master, f"{tmp_dir}/ck")
     reference = batch_reference(spark, f"{tmp_dir}/ref", [r for c in CHUNKS for r in c])
     assert snapshot(wh) == snapshot(reference)
+    # The interrupted batch was replayed, yet every batch logs once.
+    log = sorted((r.load_id, r.stored_lines) for r in wh.read(S.LOAD_LOG_TABLE).collect())
+    assert [n for _, n in log] == [len(c) for c in CHUNKS]
 
 
 def test_live_master_stream(spark, tmp_dir):
