@@ -9,7 +9,7 @@ from starhouse.operators import audit, reports, suppliers
 from starhouse.operators.cleanse import master_first_per_product
 from starhouse.operators.integrity import check_integrity
 from starhouse.operators.lines import accepted_transactions, classify_lines, rejected_transactions
-from starhouse.operators.star import build_star, fact_line_grain, lost_order_lines, quarantine_rows
+from starhouse.operators.star import Star, build_star, fact_line_grain, lost_order_lines, quarantine_rows
 from tests.fixture_tables import EXPECTED_REASONS, feed_df, master_df
 
 
@@ -132,3 +132,17 @@ def test_rekey_suppliers(loaded):
     groups = {r.SupplierID: (r.group_id, r.group_size)
               for r in suppliers.supplier_identity_groups(master_first).collect()}
     assert groups == {1: (1, 2), 3: (1, 2), 2: (2, 1), 4: (4, 1), 5: (5, 1)}
+
+
+def test_integrity_counts_violations(spark, loaded):
+    *_, star = loaded
+    # A repeated product, a NULL store key, and a fact row with unknown members.
+    product = star.product.unionByName(star.product.where(F.col("ProductID") == 101))
+    store = star.store.unionByName(spark.createDataFrame([(None, "Nowhere")], "StoreID long, StoreName string"))
+    orphan = spark.createDataFrame([(99, dt.date(2019, 1, 1), 555, 77, 9, 8, 1)], star.fact.schema)
+    broken = Star(fact=star.fact.unionByName(orphan), product=product, supplier=star.supplier,
+                  customer=star.customer, store=store, time=star.time)
+    got = {r.constraint_name: r.violations for r in check_integrity(broken).collect()}
+    assert got == {"pk_product_dim": 2, "pk_supplier_dim": 0, "pk_customer_dim": 0, "pk_store_dim": 1,
+                   "pk_time_dim": 0, "pk_transactions_fact": 0, "fk_fact_product": 1, "fk_fact_customer": 1,
+                   "fk_fact_time": 1, "fk_fact_store": 1, "fk_fact_supplier": 1}
