@@ -176,6 +176,24 @@ def store_product_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_store_snapshot(inputs.stored_warehouse(spark, source_dir))
 
 
+def create_star_schema(spark: SparkSession, source_dir: str, database: str = "sales_dw") -> DataFrame:
+    """Register the star of the source folder's batch load as catalog tables.
+
+    Returns one row per table: its qualified name, declared columns, key
+    and the rows it holds, counted through the catalog table.
+    """
+    wh = inputs.stored_warehouse(spark, source_dir)
+    out = None
+    for name in wh.register(database):
+        table = name.split(".", 1)[1]
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wh.schema_of(table).fields)
+        row = spark.table(name).groupBy().count().select(
+            F.lit(name).alias("table_name"), F.lit(columns).alias("columns"),
+            F.lit(", ".join(wh.key_of(table))).alias("table_key"), F.col("count").alias("rows_stored"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def check_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violation counts of the six primary and five foreign keys of a batch load."""
     return integrity_of(inputs.stored_star(spark, source_dir))

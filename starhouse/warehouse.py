@@ -90,6 +90,9 @@ class Warehouse:
             return S.STOREANALYSIS_TABLE
         return LOADED_TABLES[table][0]
 
+    def key_of(self, table: str) -> tuple[str, ...]:
+        return LOADED_TABLES[table][1]
+
     def create(self) -> Warehouse:
         """Create every loaded table that does not exist yet, empty."""
         for table, (schema, _) in LOADED_TABLES.items():
@@ -201,6 +204,26 @@ class Warehouse:
                stats["rejected_lines"], stats["min_seq"], stats["max_seq"])
         self.append_absent(S.LOAD_LOG_TABLE, self.spark.createDataFrame([row], S.LOAD_LOG), count=False)
 
+    # ------------------------------------------------------------ catalog
+    def register(self, database: str = "sales_dw") -> list[str]:
+        """Create (or replace) catalog tables over this warehouse's folders.
+
+        ``CREATE TABLE ... USING parquet LOCATION`` with the declared
+        columns, so SQL users query ``sales_dw.Transactions_Fact`` and the
+        rest by name; the data stays where the loader writes it, and new
+        appends show on the next query. Returns the qualified table names.
+        """
+        self.create()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_catalog'")
+        names = []
+        for table in (*S.DIMENSION_TABLES, S.FACT_TABLE, S.QUARANTINE_TABLE, S.LOAD_LOG_TABLE):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema_of(table).fields)
+            name = f"{database}.{table}"
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{self.path(table)}'")
+            names.append(name)
+        return names
+
     # ------------------------------------------------------------ rewrites
     def replace(self, table: str, rows: DataFrame, staging: str) -> None:
         """Replace a stored table's content with ``rows`` computed from it.

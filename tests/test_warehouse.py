@@ -138,3 +138,14 @@ def test_quarantine_matches_derivation(spark, source):
     stored = W.quarantine_rows(spark, source)
     derived = quarantine_rows(inputs.classified(spark, source))
     assert multiset([tuple(r) for r in stored.collect()]) == multiset([tuple(r) for r in derived.collect()])
+
+
+def test_star_schema_in_catalog(spark, source):
+    report = {r.table_name: r for r in W.create_star_schema(spark, source).collect()}
+    assert set(report) == {f"sales_dw.{t}" for t in (*S.STAR_TABLES, S.QUARANTINE_TABLE, S.LOAD_LOG_TABLE)}
+    fact = build_star(inputs.classified(spark, source)).fact
+    assert report["sales_dw.Transactions_Fact"].rows_stored == fact.count()
+    assert report["sales_dw.Transactions_Fact"].table_key == "OrderID"
+    by_sql = spark.sql("SELECT sum(Sales) AS s FROM sales_dw.Transactions_Fact").first().s
+    assert by_sql == fact.agg(F.sum("Sales")).first()[0]
+    assert spark.table("sales_dw.PRODUCT_DIM").schema["ProductPrice"].dataType.simpleString() == "decimal(10,2)"
