@@ -13,7 +13,8 @@ def spark():
         app_name="starhouse-tests",
         master="local[4]",
         shuffle_partitions=4,
-        extra_conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="starhouse-test-")},
+        extra_conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="starhouse-test-"),
+                    "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="starhouse-test-sql-")},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
