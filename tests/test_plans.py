@@ -3,10 +3,13 @@ and column pruning reach the Parquet scan, and first-wins pre-aggregates."""
 
 import pytest
 
+from starhouse import schema as S
 from starhouse.operators import reports
-from starhouse.plans import cleansing, star
+from starhouse.operators.star import build_star
+from starhouse.plans import cleansing, inputs, star
 from starhouse.plans import reports as report_jobs
 from starhouse.plans import warehouse as W
+from starhouse.warehouse import Warehouse, load_stats
 from tests.compare import data_dir, plan_text
 
 
@@ -42,3 +45,12 @@ def test_year_filter_reaches_stored_fact_scan(spark, source):
     wh = W.loaded_warehouse(spark, source)
     plan = plan_text(reports.top_customers(wh.star()))
     assert "PushedFilters: [IsNotNull(OrderDate), GreaterThanOrEqual(OrderDate,2019-01-01)" in plan
+
+
+def test_stored_key_range_reaches_scan(spark, source, tmp_dir):
+    wh = Warehouse(spark, tmp_dir)
+    classified = inputs.classified(spark, source)
+    wh.load(classified, count=False)
+    bounds = load_stats(classified)["bounds"][S.FACT_TABLE]
+    plan = plan_text(wh.absent_rows(S.FACT_TABLE, build_star(classified).fact, bounds))
+    assert f"GreaterThanOrEqual(OrderID,{bounds[0]})" in plan and f"LessThanOrEqual(OrderID,{bounds[1]})" in plan
