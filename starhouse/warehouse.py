@@ -178,7 +178,7 @@ class Warehouse:
         that point). ``load_id`` names the load in the log (a streamed
         micro-batch passes its batch id, so a replayed batch logs once).
         """
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             star = build_star(classified)
             stats = load_stats(classified)
