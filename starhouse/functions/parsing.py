@@ -57,10 +57,12 @@ def order_date_part(text: Column | str) -> Column:
 
 
 def _date_fields(part: Column) -> tuple[Column, Column, Column]:
+    # get() gives NULL past the end, so text with fewer parts never fails,
+    # whichever way Spark orders or shares the evaluation.
     pieces = F.split(part, "/")
-    month = pieces.getItem(0).try_cast("int")
-    day = pieces.getItem(1).try_cast("int")
-    year = pieces.getItem(2).try_cast("int") + F.lit(2000)
+    month = F.get(pieces, 0).try_cast("int")
+    day = F.get(pieces, 1).try_cast("int")
+    year = F.get(pieces, 2).try_cast("int") + F.lit(2000)
     return year, month, day
 
 
