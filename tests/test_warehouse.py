@@ -149,3 +149,28 @@ def test_star_schema_in_catalog(spark, source):
     by_sql = spark.sql("SELECT sum(Sales) AS s FROM sales_dw.Transactions_Fact").first().s
     assert by_sql == fact.agg(F.sum("Sales")).first()[0]
     assert spark.table("sales_dw.PRODUCT_DIM").schema["ProductPrice"].dataType.simpleString() == "decimal(10,2)"
+
+
+def test_same_customer_batch_twice_appends_nothing(spark, source, tmp_dir):
+    classified = inputs.classified(spark, source)
+    t = F.lit(W.DEFAULT_CUTOFF).cast("timestamp")
+    wh = Warehouse(spark, tmp_dir)
+    wh.load(classified.where(F.col("landed_at") < t), count=False)
+    batch = dim_customer(accepted_lines(classified.where(F.col("landed_at") >= t)))
+    first = wh.append_absent("CUSTOMER_DIM", batch, keep=True)
+    assert first.written == first.rows.count() > 0
+    again = wh.append_absent("CUSTOMER_DIM", batch, keep=True)
+    assert again.written == 0 and again.rows.count() == 0
+
+
+def test_reprocess_leaves_no_loadable_line_in_quarantine(spark, source):
+    wh = W.loaded_warehouse(spark, source)
+    effective = inputs.effective(spark, source)
+    W.retry_no_master(wh, effective)
+    q = wh.read(S.QUARANTINE_TABLE)
+    still = classify_lines(q.where(F.col("reject_reason").isin("no_master", "bad_price")).drop("reject_reason"),
+                           effective)
+    assert still.where(F.col("reject_reason").isNull()).count() == 0
+    # Reasons in the quarantine now match a retry against the current master.
+    moved = still.join(q.select("seq", F.col("reject_reason").alias("stored")), "seq")
+    assert moved.where(F.col("stored") != F.col("reject_reason")).count() == 0
