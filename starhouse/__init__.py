@@ -9,6 +9,7 @@ Layout:
     sources/    declared-schema readers and the incremental extract
     functions/  column expressions that parse ids, prices, dates and sales
     operators/  DataFrame -> DataFrame transforms (cleanse, enrich, star, audit)
+    warehouse   the Parquet warehouse and its insert-if-absent loading
     plans/      end-to-end jobs taking (spark, source_dir)
     streaming/  Structured Streaming loaders
 """

@@ -1,10 +1,14 @@
 """Jobs that write the warehouse: full and incremental loads, the quarantine,
-reprocessing of rejects, report views, the store snapshot and key checks.
-
-Each job builds a fresh warehouse under the session's checkpoint folder
-(``starhouse.session.new_work_dir``); ``Warehouse`` holds the loading
-protocol, and the functions taking a ``Warehouse`` run unchanged against an
-existing one.
+reprocessing of rejects, report views, the store snapshot, catalog tables and
+key checks.
+
+Jobs that perform or change a load (batch, write report, insert-if-absent,
+incremental merge, reprocessing) build a fresh warehouse under the session's
+checkpoint folder (``starhouse.session.new_work_dir``). Jobs that only read
+the warehouse of the batch load (quarantine, views, snapshot, catalog, key
+checks) use the stored one (``inputs.stored_warehouse``). ``Warehouse`` holds
+the loading protocol, and the functions taking a ``Warehouse`` run unchanged
+against an existing one.
 """
 
 from __future__ import annotations
