@@ -95,23 +95,19 @@ def assess_quality(docs: DataFrame, min_words: int = 50, max_repeated_percent: i
         lambda window: window.bitwiseAND(low))
     frame = frame.withColumn("repeated", repeated).withColumn("distinct_lines", F.array_distinct("lines"))
     frame = frame.withColumn("good_lines", F.filter("distinct_lines", line_passes))
-    frame = frame.select(
-        "row", "text", "lines", "good_lines",
+    # Through a generator: a caller's filter would otherwise be pushed down with a copy of all of the above.
+    frame = frame.select("row", F.inline(F.array(F.struct(
+        F.when(F.size("good_lines") == F.size("lines"), F.col("text")).otherwise(F.array_join("good_lines", "\n")).alias("text"),
         n.alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _symbols(F.col("text")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size("distinct_lines")).cast("long").alias("n_dup_lines"),
         F.size(F.array_distinct(F.flatten(F.transform("repeated", lambda p: F.array(p, p + 1, p + 2))))).cast("long").alias("n_repeat_words"),
         F.length(_without(F.array_join("good_lines", ""), SPACES)).alias("kept_chars"),
-    )
+    ))))
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeated_percent)
-    return frame.select(
-        "row",
-        F.when(F.size("good_lines") == F.size("lines"), F.col("text")).otherwise(F.array_join("good_lines", "\n")).alias("text"),
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"),
-        (~base_failed & (F.col("kept_chars") * 100 >= F.col("word_chars") * min_kept_percent)).alias("kept"),
-    )
+    enough = F.col("kept_chars") * 100 >= F.col("word_chars") * min_kept_percent
+    return frame.withColumn("base_failed", base_failed).withColumn("kept", ~base_failed & enough).drop("kept_chars")
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
