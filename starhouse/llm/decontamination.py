@@ -53,7 +53,7 @@ def _fingerprinted(sizes: list[int] | None, length: int, gram: int, bitmap=None)
         for batch in batches:
             data, offsets = utf8(batch["text"])
             others = [n for n in batch.schema.names if n != "text"]
-            for a, b in pieces(offsets, 1 << 20):
+            for a, b in pieces(offsets, 1 << 18):
                 found = words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], NOT_ALPHANUMERIC, lower=True)
                 counts, parts = np.diff(found.rows), []
                 own = np.minimum(counts, length)

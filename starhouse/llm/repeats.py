@@ -37,7 +37,8 @@ from starhouse.llm.hashing import pieces, ranks, sliding_minimum, spread, utf8
 ELSEWHERE, OPEN = 1, 2  # bits of an answer
 _SENT = "batch int, bucket int, first binary, second binary, value binary"
 _ANSWER = "batch int, bucket int, flags binary"
-_PIECE_BYTES = 1 << 21
+_PIECE_BYTES = 1 << 18  # small enough for work arrays to stay in a core's cache
+_PLACE = np.uint64(32)
 
 
 @dataclass(frozen=True)
@@ -75,15 +76,14 @@ def _ranges(values: np.ndarray, rows: np.ndarray, rule: Rule) -> _Ranges:
     if not len(starts):
         return _Ranges(none, none, starts, starts, starts, full)
     # High bits order by hash, low bits by position, so that the least is the leftmost.
-    low = np.uint64(max(1, int(len(seeds)).bit_length()))
-    places = (seeds >> low << low) | np.arange(len(seeds), dtype=np.uint64)
+    places = (seeds >> _PLACE << _PLACE) | np.arange(len(seeds), dtype=np.uint64)
     least = sliding_minimum(places, rule.length - rule.seed + 1)[starts]
     row = np.repeat(np.arange(len(lengths)), lengths)
     new = np.ones(len(starts), bool)
     new[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(starts)))
-    at = (least[first] & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
+    at = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     begin = starts[first]
     place = (at - begin).astype(np.uint64) << np.uint64(32) | count.astype(np.uint64)
     name = full[begin] * np.uint64(0x9E3779B97F4A7C15) + full[begin + count - 1] + place * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -116,6 +116,8 @@ def _send(batch: int, buckets: int, first, second, value) -> pa.Table:
 
 def _resolve(earlier_only: bool) -> Callable[[pa.Table], pa.Table]:
     def resolve(table: pa.Table) -> pa.Table:
+        # In a fixed order, so that a task run again gives the same answers.
+        table = table.sort_by("batch")
         whole = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
         first, second, value = whole("first", np.uint64), whole("second", np.uint64), whole("value", np.int64)
         a, _, total, pair_of = _grouped(first, second, value, earlier_only)
@@ -143,7 +145,7 @@ def _flags(answers: pa.Table) -> np.ndarray:
 
 
 class _Batch:
-    """The windows of one batch of texts, derived anew in each step."""
+    """The window ranges of one batch of texts, derived anew in each step."""
 
     def __init__(self, table: pa.Table, rule: Rule):
         self.rule, self.table = rule, table
@@ -153,7 +155,7 @@ class _Batch:
         self.pieces, found = [], []
         for a, b in pieces(self.offsets, _PIECE_BYTES):
             r = _ranges(*self.symbols(a, b)[:2], rule)
-            self.pieces.append((a, b, len(r.seed)))
+            self.pieces.append((a, b, r))
             found.append((r.seed, r.name, ids[a:b][r.row]))
         self.seed, self.name, self.owner = (np.concatenate(x) for x in zip(*found))
         self.value = self.owner if rule.earlier_only else np.ones(len(self.owner), np.int64)
@@ -175,11 +177,12 @@ class _Batch:
     def windows(self, chosen: np.ndarray):
         """By piece: its rows, its ranges, and the windows of the chosen ranges with their ranks and owners."""
         at = 0
-        for a, b, n in self.pieces:
-            r, mine = _ranges(*self.symbols(a, b)[:2], self.rule), chosen[at:at + n]
-            starts = spread(r.start[mine], r.count[mine])
-            yield a, b, slice(at, at + n), r, starts, r.full[starts], np.repeat(self.owner[at:at + n][mine], r.count[mine])
-            at += n
+        for a, b, r in self.pieces:
+            mine = slice(at, at + len(r.seed))
+            at = mine.stop
+            pick = chosen[mine]
+            starts = spread(r.start[pick], r.count[pick])
+            yield a, b, mine, r, starts, r.full[starts], np.repeat(self.owner[mine][pick], r.count[pick])
 
     def open_ranks(self, is_open: np.ndarray):
         parts = [(rank, owner) for *_, rank, owner in self.windows(is_open)]
@@ -188,7 +191,7 @@ class _Batch:
         return _grouped(rank, np.zeros(len(rank), np.uint64), value, self.rule.earlier_only), owner
 
 
-def cut_repeats(docs: DataFrame, rule: Rule, finish: Callable, schema: str, batch_bytes: int = 1 << 24) -> DataFrame:
+def cut_repeats(docs: DataFrame, rule: Rule, finish: Callable, schema: str, batch_bytes: int = 1 << 23) -> DataFrame:
     """Apply ``finish`` to every text of ``docs`` with its repeated symbols marked.
 
     ``finish(data, offsets, extra, rows, covered)`` gets the bytes of some
