@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.frames import batches_for, pack
-from starhouse.llm.hashing import pieces, ranks, sliding_minimum, spread, utf8
+from starhouse.llm.hashing import mix, pieces, ranks, sliding_minimum, spread, utf8
 
 ELSEWHERE, OPEN = 1, 2  # bits of an answer
 _SENT = "batch int, bucket int, first binary, second binary, value binary"
@@ -87,7 +87,8 @@ def _ranges(values: np.ndarray, rows: np.ndarray, rule: Rule) -> _Ranges:
     begin = starts[first]
     place = (at - begin).astype(np.uint64) << np.uint64(32) | count.astype(np.uint64)
     name = full[begin] * np.uint64(0x9E3779B97F4A7C15) + full[begin + count - 1] + place * np.uint64(0xC2B2AE3D27D4EB4F)
-    return _Ranges(seeds[at], name, begin, count, row[first], full)
+    # The least hashes crowd at the low end; mixing spreads them evenly over the buckets.
+    return _Ranges(mix(seeds[at]), name, begin, count, row[first], full)
 
 
 def _grouped(first: np.ndarray, second: np.ndarray, value: np.ndarray, earlier_only: bool):
