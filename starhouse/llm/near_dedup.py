@@ -153,7 +153,8 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5,
         _signatures(shingle, band_rows(percent)),
         f"id bigint, row {row_type}, n_shingles bigint, name1 bigint, name2 bigint, bands array<bigint>, sketch binary"), "signatures")
     name = ["name1", "name2", "n_shingles"]
-    classes = signed.where("n_shingles > 0").groupBy(*name).agg(F.min("id").alias("member"))
+    # Stored, so that joins with it deal out both sides anew and Spark can split a class of very many copies.
+    classes = saved(signed.where("n_shingles > 0").groupBy(*name).agg(F.min("id").alias("member")), "classes")
     one = signed.join(classes.withColumnRenamed("member", "id"), [*name, "id"], "left_semi").dropDuplicates([*name, "id"])
 
     banded = one.select("id", F.explode("bands").alias("band"))
