@@ -40,7 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--sources", required=True, help="folder of txn_feed / product_master Parquet")
     parser.add_argument("--warehouse", required=True, help="warehouse folder")
     parser.add_argument("--name", choices=sorted(REPORTS), help="report to run")
-    parser.add_argument("--rows", type=int, default=50, help="report rows to print")
+    parser.add_argument("--output", help="folder to write the whole report to, as Parquet")
+    parser.add_argument("--rows", type=int, default=50, help="report rows to print without --output")
     parser.add_argument("--lines", help="glob of landed feed files to stream")
     parser.add_argument("--checkpoint", help="streaming checkpoint folder")
     parser.add_argument("--every", default="1 minute", help="streaming trigger interval")
@@ -55,11 +56,15 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "report":
         if not args.name:
             parser.error("report needs --name")
-        REPORTS[args.name](wh.star()).show(args.rows, truncate=False)
+        report = REPORTS[args.name](wh.star())
+        if args.output:
+            report.write.parquet(args.output)
+        else:
+            report.show(args.rows, truncate=False)
     else:
         if not (args.lines and args.checkpoint):
             parser.error("stream needs --lines and --checkpoint")
-        lines = landing_stream(spark, args.lines)
+        lines = landing_stream(spark, args.lines, sample_path=args.lines)
         query = start_warehouse_stream(
             lines, wh, lambda: master_first_per_product(inputs.master(spark, args.sources)),
             args.checkpoint, available_now=False, processing_time=args.every)

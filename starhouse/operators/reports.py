@@ -128,9 +128,9 @@ def _top_customers(star: Star, year: int, k: int, distinct_products) -> DataFram
     computed for the k winners alone, through a semi-join with their ids
     (k rows, so broadcasting them is safe) instead of over every customer.
     """
-    fact = star.fact.where(_in_year("OrderDate", year)).join(
-        star.customer.select("CustomerID", "CustomerName"), "CustomerID")
-    top = (fact.groupBy("CustomerID", "CustomerName").agg(F.sum("Sales").alias("TotalSales"))
+    fact = star.fact.where(_in_year("OrderDate", year))
+    top = (fact.groupBy("CustomerID").agg(F.sum("Sales").alias("TotalSales"))
+           .join(star.customer.select("CustomerID", "CustomerName"), "CustomerID")
            .orderBy(F.col("TotalSales").desc(), F.col("CustomerID")).limit(k))
     winners = F.broadcast(top.select("CustomerID"))
     counts = (fact.join(winners, "CustomerID", "left_semi").groupBy("CustomerID")
@@ -159,11 +159,10 @@ def top_customers_approx(star: Star, year: int = 2019, k: int = 5) -> DataFrame:
 
 def customer_store_monthly_sales(star: Star) -> DataFrame:
     """Monthly sales per store, then per customer: the customer store sales view."""
-    joined = star.fact.join(star.store, "StoreID").join(star.customer, "CustomerID")
-    grouped = joined.groupBy(
-        "StoreID", "StoreName", "CustomerID", "CustomerName",
-        F.month("OrderDate").alias("Month"), F.year("OrderDate").alias("Year"),
-    ).agg(F.sum("Sales").alias("TotalSales"))
+    # Sum by id first, so that names are joined to groups instead of to every fact row.
+    grouped = star.fact.groupBy(
+        "StoreID", "CustomerID", F.month("OrderDate").alias("Month"), F.year("OrderDate").alias("Year"),
+    ).agg(F.sum("Sales").alias("TotalSales")).join(star.store, "StoreID").join(star.customer, "CustomerID")
     return (grouped.orderBy("StoreID", "CustomerID", "Month", "Year")
             .select("StoreID", "StoreName", "CustomerName", "Month", "TotalSales"))
 

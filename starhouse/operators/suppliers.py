@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.operators.components import connected_components
 from starhouse.operators.lines import accepted_lines
 from starhouse.operators.numbering import number_rows
 
@@ -64,36 +65,17 @@ def dim_supplier_rekeyed(classified: DataFrame, rekey: DataFrame) -> DataFrame:
         F.col("supplier_name").alias("SupplierName")).distinct()
 
 
-def supplier_identity_groups(master_first: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of supplier ids linked through shared names.
+def supplier_identity_groups(master_first: DataFrame) -> DataFrame:
+    """Groups of supplier ids linked through shared names, directly or over any chain.
 
-    Label propagation on the bipartite id-name graph: each id starts with
-    its own id as label; each round a name takes the smallest label of its
-    ids and each id the smallest label of its names. Every round is two
-    pre-combined aggregations and joins; the labels are checkpointed each
-    round so the lineage stays short, and the loop stops when no label
-    changes (the driver only sees that one count).
+    Each id is linked to the least id that shares a name with it; the connected
+    components of these links are the groups.
     """
-    edges = (master_first.where(F.col("supplier_name").isNotNull())
-             .select("supplier_id", "supplier_name").distinct()).checkpoint(eager=True)
-    labels = master_first.select("supplier_id").distinct() \
-        .withColumn("group_id", F.col("supplier_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        by_name = edges.join(labels, "supplier_id").groupBy("supplier_name") \
-            .agg(F.min("group_id").alias("_name_label"))
-        by_id = edges.join(by_name, "supplier_name").groupBy("supplier_id") \
-            .agg(F.min("_name_label").alias("_candidate"))
-        nxt = labels.join(by_id, "supplier_id", "left").select(
-            "supplier_id",
-            F.least("group_id", F.coalesce("_candidate", "group_id")).alias("group_id"),
-            (F.col("_candidate") < F.col("group_id")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"supplier groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "group_id").select(
-        F.col("supplier_id").alias("SupplierID"), "group_id", "group_size")
+    named = master_first.where(F.col("supplier_name").isNotNull()).select("supplier_id", "supplier_name").distinct()
+    least = named.groupBy("supplier_name").agg(F.min("supplier_id").alias("least_id"))
+    linked = connected_components(named.join(least, "supplier_name").select("supplier_id", "least_id")).select(
+        F.col("node").alias("supplier_id"), "component")
+    groups = master_first.select("supplier_id").distinct().join(linked, "supplier_id", "left").select(
+        "supplier_id", F.coalesce("component", "supplier_id").alias("group_id"))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select(F.col("supplier_id").alias("SupplierID"), "group_id", "group_size")

@@ -41,8 +41,12 @@ def stream_into(spark: SparkSession, lines_glob: str, wh: Warehouse, master_for_
 
 
 def feed_stream_glob(source_dir: str) -> str:
-    """A glob naming the feed table, whether it is one file or a folder of files."""
-    return source_path(source_dir, "txn_feed") + "*"
+    """A glob that matches the feed table alone, whether it is one file or a folder of files.
+
+    A file stream takes a single file only through a glob, hence the one-letter class at the end.
+    """
+    path = source_path(source_dir, "txn_feed")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def stream_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def insert_if_absent(spark: SparkSession, source_dir: str, cutoff: dt.datetime =
     """
     stored, batch = _split(spark, source_dir, cutoff)
     wh = fresh_warehouse(spark)
-    wh.load(stored, count=False)
+    wh.append_absent("CUSTOMER_DIM", dim_customer(accepted_lines(stored)), count=False)
     return wh.append_absent("CUSTOMER_DIM", dim_customer(accepted_lines(batch)), keep=True).rows
 
 
@@ -136,7 +136,7 @@ def retry_no_master(wh: Warehouse, master: DataFrame, max_year: int = S.DEFAULT_
                .withColumn("reject_reason", F.when(F.col("_retried"), F.col("_retry_reason"))
                            .otherwise(F.col("reject_reason")))
                .drop("_retry_reason", "_retried"))
-    wh.replace(S.QUARANTINE_TABLE, updated, new_work_dir(wh.spark, "quarantine-staging"))
+    wh.replace(S.QUARANTINE_TABLE, updated)
     return appended
 
 
@@ -171,7 +171,7 @@ def refresh_store_snapshot(wh: Warehouse) -> DataFrame:
     """Full refresh of STOREANALYSIS_TABLE from the fact; return it read back by product."""
     rows = reports.store_product_sales(wh.star()).withColumn(
         "STORE_TOTAL", F.col("STORE_TOTAL").cast("decimal(18,2)"))
-    wh.overwrite(S.SNAPSHOT_TABLE, rows)
+    wh.replace(S.SNAPSHOT_TABLE, rows)
     return wh.read(S.SNAPSHOT_TABLE).orderBy("PROD_ID")
 
 

@@ -1,7 +1,7 @@
 """Declared-schema readers for the three source tables.
 
-Each reader checks the stored files' column names and types against the
-declared schema (from the Parquet footer, no data scan) and fails on any
+Each reader checks the column names and types of all stored files against the
+declared schema (from the Parquet footers, no data scan) and fails on any
 difference, so a renamed or retyped column can never load as silent NULLs.
 The data is then read with the declared schema, so nothing is inferred and
 Catalyst can push filters and column pruning down into the scan.
@@ -9,6 +9,7 @@ Catalyst can push filters and column pruning down into the scan.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,6 +37,21 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         )
 
 
+def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType, fmt: str = "parquet") -> None:
+    """Raise when the files under ``path``, taken together, differ from ``declared``.
+
+    Spark merges the schemas of all files in a distributed step, so a column
+    renamed or retyped in any one of them is found.
+    """
+    try:
+        found = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            raise SchemaMismatchError(f"{path}: {error}") from error
+        raise
+    check_schema(found, declared, path)
+
+
 def read_declared(spark: SparkSession, path: str, declared: T.StructType,
                   fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``declared`` after checking the stored schema."""
@@ -46,7 +62,7 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType,
         if header != declared.fieldNames():
             raise SchemaMismatchError(f"{path}: header {header} differs from {declared.fieldNames()}")
         return reader.option("header", "true").option("mode", "FAILFAST").schema(declared).load(path)
-    check_schema(reader.load(path).schema, declared, path)
+    check_stored_schema(spark, path, declared, fmt)
     return spark.read.format(fmt).schema(declared).load(path)
 
 
@@ -64,17 +80,3 @@ def scan_master_changes(spark: SparkSession, path: str) -> DataFrame:
     """Master rows inserted while the feed runs, with their insert time."""
     return read_declared(spark, path, S.MASTER_CHANGES)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
-
-    A feed stored as a few large row groups would otherwise be parsed by a
-    few tasks. A feed of many files already gives enough splits and is left
-    as it is, so this adds no shuffle at scale. Hashing on ``seq`` needs no
-    pre-sort and already clusters the copies of a seq, so a later
-    de-duplication by seq reuses this partitioning.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "seq")
-    return df

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starhouse import schema as S
 from starhouse.operators.lines import classify_lines
-from starhouse.sources.readers import check_schema, spread
+from starhouse.sources.readers import check_stored_schema
 from starhouse.warehouse import Warehouse
 
 
@@ -34,7 +34,7 @@ def landing_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger
     is checked against the declared one before the stream starts.
     """
     if sample_path is not None:
-        check_schema(spark.read.parquet(sample_path).schema, S.TXN_FEED, sample_path)
+        check_stored_schema(spark, sample_path, S.TXN_FEED)
     reader = spark.readStream.schema(S.TXN_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -65,7 +65,7 @@ def start_warehouse_stream(
     stream_name = checkpoint.rstrip("/").rsplit("/", 1)[-1]
 
     def load_chunk(chunk: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(spread(chunk), master_for_chunk(), max_year, as_of)
+        classified = classify_lines(chunk, master_for_chunk(), max_year, as_of)
         hook = (lambda: after_dimensions(batch_id)) if after_dimensions else None
         warehouse.load(classified, count=False, after_dimensions=hook, load_id=f"{stream_name}-batch-{batch_id:06d}")
 

@@ -74,6 +74,10 @@ def load_stats(classified: DataFrame) -> dict:
     return row
 
 
+# Tables whose content can be replaced as a whole; the others only grow.
+REPLACED_TABLES = (S.QUARANTINE_TABLE, S.SNAPSHOT_TABLE)
+
+
 class Warehouse:
     """The star, the quarantine and the snapshot table under one root folder."""
 
@@ -83,7 +87,8 @@ class Warehouse:
 
     # ------------------------------------------------------------ layout
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The folder of the table's version in force."""
+        return self._version(table, self._current_version(table) if table in REPLACED_TABLES else 0)
 
     def schema_of(self, table: str) -> T.StructType:
         if table == S.SNAPSHOT_TABLE:
@@ -225,19 +230,24 @@ class Warehouse:
         return names
 
     # ------------------------------------------------------------ rewrites
-    def replace(self, table: str, rows: DataFrame, staging: str) -> None:
-        """Replace a stored table's content with ``rows`` computed from it.
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace a table's content with ``rows``, which may be computed from it.
 
-        ``rows`` may read the table itself, so it is first written to the
-        ``staging`` folder (on the same shared storage) and then copied over.
+        The rows go to a new version folder, which readers use from the moment
+        Spark has committed it. A stop before that leaves the old version in
+        force, and results already read from it stay readable.
         """
-        rows.select(*self.schema_of(table).fieldNames()).write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(self.schema_of(table)).parquet(staging)
-        staged.write.mode("overwrite").parquet(self.path(table))
+        target = self._version(table, self._current_version(table) + 1)
+        rows.select(*self.schema_of(table).fieldNames()).write.mode("overwrite").parquet(target)
+
+    def _version(self, table: str, number: int) -> str:
+        return f"{self.root}/{table}" + (f"__v{number}" if number else "")
 
-    def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Full refresh of a table computed from other tables."""
-        rows.select(*self.schema_of(table).fieldNames()).write.mode("overwrite").parquet(self.path(table))
+    def _current_version(self, table: str) -> int:
+        number = 0
+        while path_exists(self.spark, f"{self._version(table, number + 1)}/_SUCCESS"):
+            number += 1
+        return number
 
 
 def load_counts(result: dict[str, Append], spark: SparkSession,

@@ -1,6 +1,7 @@
 """Declared-schema readers fail on a stored schema that differs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starhouse.sources.readers import SchemaMismatchError, scan_master, scan_transactions
 from tests.compare import data_dir
@@ -24,3 +25,17 @@ def test_retyped_column_fails(spark, tmp_dir):
     master.withColumn("supplier_id", master["supplier_id"].cast("string")).write.parquet(tmp_dir + "/master")
     with pytest.raises(SchemaMismatchError):
         scan_master(spark, tmp_dir + "/master")
+
+
+def test_rename_in_the_last_file_fails(spark, tmp_dir):
+    feed_df(spark).coalesce(1).write.parquet(tmp_dir + "/feed")
+    feed_df(spark).withColumnRenamed("customer_name", "name").coalesce(1).write.mode("append").parquet(tmp_dir + "/feed")
+    with pytest.raises(SchemaMismatchError):
+        scan_transactions(spark, tmp_dir + "/feed")
+
+
+def test_other_type_in_the_last_file_fails(spark, tmp_dir):
+    feed_df(spark).coalesce(1).write.parquet(tmp_dir + "/feed")
+    feed_df(spark).withColumn("landed_at", F.col("landed_at").cast("string")).coalesce(1).write.mode("append").parquet(tmp_dir + "/feed")
+    with pytest.raises(SchemaMismatchError):
+        scan_transactions(spark, tmp_dir + "/feed")
