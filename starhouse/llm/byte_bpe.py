@@ -26,7 +26,7 @@ from starhouse.llm.hashing import spread
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-_REMEMBERED = 400_000  # pre-tokens kept by a worker; more are merged anew
+_REMEMBERED = 1_000_000  # pre-tokens kept by a worker; more are merged anew
 
 
 def read_vocabulary(path: str) -> list[bytes]:
