@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.frames import pack
-from starhouse.llm.hashing import spread
+from starhouse.llm.hashing import pieces, spread, utf8
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-_REMEMBERED = 1_000_000  # pre-tokens kept by a worker; more are merged anew
+_REMEMBERED = 400_000  # pre-tokens kept by a worker; more are merged anew
+_PIECE = 1 << 18  # bytes or ids worked on at a time
 
 
 def read_vocabulary(path: str) -> list[bytes]:
@@ -138,15 +139,16 @@ def encode_texts(docs: DataFrame, vocabulary: str, pattern: str = SPLIT) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, split = Encoder(shared.value), regex.compile(pattern)
         for batch in batches:
-            ids, ends = [], [0]
-            for text in batch["text"]:
-                tokens = split.findall(text.as_py() or "")
-                ids.append(np.fromiter(chain.from_iterable(map(encoder.__getitem__, tokens)), np.int32))
-                ends.append(ends[-1] + len(ids[-1]))
-                if len(encoder) > _REMEMBERED:
-                    encoder.clear()
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["row"], lists], ["row", "ids"])
+            for a, b in pieces(utf8(batch["text"])[1], _PIECE):
+                ids, ends = [], [0]
+                for text in batch["text"].slice(a, b - a):
+                    tokens = split.findall(text.as_py() or "")
+                    ids.append(np.fromiter(chain.from_iterable(map(encoder.__getitem__, tokens)), np.int32))
+                    ends.append(ends[-1] + len(ids[-1]))
+                    if len(encoder) > _REMEMBERED:
+                        encoder.clear()
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([batch["row"].slice(a, b - a), lists], ["row", "ids"])
 
     return packed.mapInArrow(run, f"row {packed.schema['row'].dataType.simpleString()}, ids array<int>")
 
@@ -161,12 +163,15 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
         sizes = np.array([len(t) for t in shared.value])
         starts = np.cumsum(sizes) - sizes
         for batch in batches:
-            ids = batch["ids"].flatten().to_numpy()
-            counts = batch["ids"].value_lengths().fill_null(0).to_numpy()
-            data = letters[spread(starts[ids], sizes[ids])]
-            ends = np.concatenate(([0], np.cumsum(sizes[ids])))[np.concatenate(([0], np.cumsum(counts)))]
-            decoded = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data.tobytes())])
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["ids"], decoded.cast(pa.binary())], ["row", "ids", "decoded"])
+            every = batch["ids"].flatten().to_numpy()
+            offsets = np.concatenate(([0], np.cumsum(batch["ids"].value_lengths().fill_null(0).to_numpy())))
+            for a, b in pieces(offsets, _PIECE):
+                ids = every[offsets[a]:offsets[b]]
+                data = letters[spread(starts[ids], sizes[ids])]
+                ends = np.concatenate(([0], np.cumsum(sizes[ids])))[offsets[a:b + 1] - offsets[a]]
+                decoded = pa.Array.from_buffers(pa.large_binary(), b - a, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data.tobytes())])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["row"].slice(a, b - a), batch["ids"].slice(a, b - a), decoded.cast(pa.binary())], ["row", "ids", "decoded"])
 
     encoded = encoded.select("row", "ids")
     return encoded.mapInArrow(run, f"row {encoded.schema['row'].dataType.simpleString()}, ids array<int>, decoded binary")
