@@ -109,3 +109,18 @@ def master_as_of(master: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("changed_at").alias("valid_from"),
         F.lead("changed_at").over(by_start).alias("valid_to"),
     )
+
+
+def master_versions(master: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of a product with the landing times for which it is in force.
+
+    The first master row holds until the first change of its product
+    (``valid_from`` is NULL), each change until the next; the last one has no
+    ``valid_to``. Of changes made at the same time the highest ``master_seq``
+    holds, the others for no time at all.
+    """
+    first = master_first_per_product(master).withColumn("changed_at", F.lit(None).cast("timestamp"))
+    rows = first.unionByName(_master_rows(changes).select(*first.columns))
+    following = Window.partitionBy("product_id").orderBy(F.col("changed_at").asc_nulls_first(), F.col("master_seq"))
+    return rows.select("product_id", *MASTER_VALUES, F.col("changed_at").alias("valid_from"),
+                       F.lead("changed_at").over(following).alias("valid_to"))

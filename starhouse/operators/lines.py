@@ -44,7 +44,8 @@ def _join_master(lines: DataFrame, master: DataFrame, as_of: str | None) -> Data
             "store_id", "store_name"]
     m = master.select(F.col("product_id").alias("_m_product_id"), *cols,
                       *(["valid_from", "valid_to"] if as_of else []))
-    cond = lines["product_id_num"] == m["_m_product_id"]
+    # Lines without a readable id match nothing; their seq spreads them over the join's partitions.
+    cond = (F.coalesce(lines["product_id_num"], lines["seq"]) == m["_m_product_id"]) & lines["product_id_num"].isNotNull()
     if as_of:
         t = lines[as_of]
         cond = cond & (m["valid_from"].isNull() | (m["valid_from"] <= t)) \

@@ -178,3 +178,28 @@ def star_join(star: Star) -> DataFrame:
         "OrderID", "OrderDate", "ProductID", "CustomerID", "SupplierID", "StoreID", "Sales",
         "ProductName", "ProductPrice", "SupplierName", "CustomerName", "Gender", "StoreName",
         "Day", "Month", "Quarter", "Year")
+
+
+def monthly_summary(fact: DataFrame) -> DataFrame:
+    """Orders and sales per month of the order date, store, supplier and product."""
+    return fact.groupBy(F.year("OrderDate").alias("Year"), F.month("OrderDate").alias("Month"),
+                        "StoreID", "SupplierID", "ProductID").agg(
+        F.count(F.lit(1)).alias("Orders"), F.sum("Sales").alias("TotalSales"))
+
+
+def products_bought_together(accepted: DataFrame) -> DataFrame:
+    """Pairs of products that some order holds, with the orders of both and of each.
+
+    Every order counts once per product, however often a line was delivered.
+    The output has one row per pair that occurs, so an order of n products adds
+    up to n * (n - 1) / 2.
+    """
+    baskets = accepted.select("order_id_num", "product_id_num").distinct()
+    first = baskets.withColumnRenamed("product_id_num", "ProductA")
+    second = baskets.withColumnRenamed("product_id_num", "ProductB")
+    pairs = first.join(second, "order_id_num").where("ProductA < ProductB").groupBy("ProductA", "ProductB").agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    orders = baskets.groupBy("product_id_num").agg(F.count(F.lit(1)).alias("orders"))
+    return pairs.join(orders.toDF("ProductA", "orders_a"), "ProductA").join(
+        orders.toDF("ProductB", "orders_b"), "ProductB").select(
+        "ProductA", "ProductB", "orders_together", "orders_a", "orders_b")

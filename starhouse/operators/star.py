@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.operators.first import first_by
+from starhouse.operators.first import first_by, first_variant
 from starhouse.operators.lines import accepted_lines, rejected_lines
 from starhouse.schema import LINE_COLUMNS, REJECT_REASONS
 
@@ -40,15 +40,19 @@ class Star:
         }[name]
 
 
-def fact_transactions(accepted: DataFrame) -> DataFrame:
-    """Order-grain fact: per order id, the accepted line with the lowest seq."""
+def fact_transactions(accepted: DataFrame, version: bool = False) -> DataFrame:
+    """Order-grain fact: per order id, the accepted line with the lowest seq.
+
+    With ``version``, ``VersionSeq`` names the master row that line met.
+    """
     first = first_by(accepted, ["order_id_num"], "seq",
                      ["order_date_clean", "product_id_num", "customer_id_num",
-                      "supplier_id", "store_id", "sales"])
+                      "supplier_id", "store_id", "sales", *(["master_seq"] if version else [])])
     return first.select(
         F.col("order_id_num").alias("OrderID"),
         F.col("order_date_clean").alias("OrderDate"),
         F.col("product_id_num").alias("ProductID"),
+        *([F.col("master_seq").alias("VersionSeq")] if version else []),
         F.col("customer_id_num").alias("CustomerID"),
         F.col("supplier_id").alias("SupplierID"),
         F.col("store_id").alias("StoreID"),
@@ -58,7 +62,7 @@ def fact_transactions(accepted: DataFrame) -> DataFrame:
 
 def dim_product(accepted: DataFrame) -> DataFrame:
     """One row per sold product: name and price met by its lowest-seq line."""
-    first = first_by(accepted, ["product_id_num"], "seq", ["product_name", "price"])
+    first = first_variant(accepted, ["product_id_num"], "seq", ["product_name", "price"])
     return first.select(
         F.col("product_id_num").alias("ProductID"),
         F.col("product_name").alias("ProductName"),
@@ -68,14 +72,14 @@ def dim_product(accepted: DataFrame) -> DataFrame:
 
 def dim_supplier(accepted: DataFrame) -> DataFrame:
     """One row per supplier id of accepted lines; the first name met wins."""
-    first = first_by(accepted, ["supplier_id"], "seq", ["supplier_name"])
+    first = first_variant(accepted, ["supplier_id"], "seq", ["supplier_name"])
     return first.select(F.col("supplier_id").alias("SupplierID"),
                         F.col("supplier_name").alias("SupplierName"))
 
 
 def dim_customer(accepted: DataFrame) -> DataFrame:
     """One row per customer id: name and gender exactly as on its first line."""
-    first = first_by(accepted, ["customer_id_num"], "seq", ["customer_name", "gender"])
+    first = first_variant(accepted, ["customer_id_num"], "seq", ["customer_name", "gender"])
     return first.select(F.col("customer_id_num").alias("CustomerID"),
                         F.col("customer_name").alias("CustomerName"),
                         F.col("gender").alias("Gender"))
@@ -83,7 +87,7 @@ def dim_customer(accepted: DataFrame) -> DataFrame:
 
 def dim_store(accepted: DataFrame) -> DataFrame:
     """One row per store id of accepted lines; the first name met wins."""
-    first = first_by(accepted, ["store_id"], "seq", ["store_name"])
+    first = first_variant(accepted, ["store_id"], "seq", ["store_name"])
     return first.select(F.col("store_id").alias("StoreID"),
                         F.col("store_name").alias("StoreName"))
 
@@ -100,15 +104,30 @@ def dim_time(accepted: DataFrame) -> DataFrame:
     )
 
 
-def build_star(classified: DataFrame) -> Star:
-    """All six warehouse tables of a load of ``classified`` lines."""
+def sold_master_rows(accepted: DataFrame) -> DataFrame:
+    """The master values that accepted lines met, each with its lowest seq.
+
+    One hash aggregation that yields at most as many rows as master data has;
+    the product, supplier and store dimensions all follow from it.
+    """
+    return accepted.groupBy("product_id_num", "product_name", "price", "supplier_id", "supplier_name",
+                            "store_id", "store_name").agg(F.min("seq").alias("seq"))
+
+
+def build_star(classified: DataFrame, sold: DataFrame | None = None) -> Star:
+    """All six warehouse tables of a load of ``classified`` lines.
+
+    ``sold`` may hold their ``sold_master_rows``, so that three dimensions
+    need no pass over the lines.
+    """
     acc = accepted_lines(classified)
+    sold = acc if sold is None else sold
     return Star(
         fact=fact_transactions(acc),
-        product=dim_product(acc),
-        supplier=dim_supplier(acc),
+        product=dim_product(sold),
+        supplier=dim_supplier(sold),
         customer=dim_customer(acc),
-        store=dim_store(acc),
+        store=dim_store(sold),
         time=dim_time(acc),
     )
 

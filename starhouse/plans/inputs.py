@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starhouse.operators.cleanse import effective_master, master_as_of, master_first_per_product
 from starhouse.operators.lines import classify_lines
 from starhouse.operators.star import Star, build_star
 from starhouse.schema import DEFAULT_MAX_YEAR
-from starhouse.session import checkpoint_root, list_files, new_work_dir, path_exists
+from starhouse.session import checkpoint_root, new_work_dir, path_exists, stored_files
 from starhouse.sources.readers import scan_master, scan_master_changes, scan_transactions, source_path
 from starhouse.warehouse import Warehouse
 
@@ -49,32 +52,34 @@ def derived_star(spark: SparkSession, source_dir: str, max_year: int = DEFAULT_M
     return build_star(classified(spark, source_dir, max_year))
 
 
-# Warehouses loaded in this process: (checkpoint root, source folder,
-# max_year, source files) -> warehouse folder.
-_LOADED: dict[tuple, str] = {}
-_LOAD_DONE = "_load_complete"
 SOURCE_TABLES = ("txn_feed", "product_master")
 
 
+def _snapshot(spark: SparkSession, source_dir: str) -> str:
+    """A digest of the source files' paths, lengths and modification times, taken in a distributed step."""
+    files = stored_files(spark, *(source_path(source_dir, t) for t in SOURCE_TABLES))
+    row = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{row[0]}-{row[1]}"
+
+
 def stored_warehouse(spark: SparkSession, source_dir: str, max_year: int = DEFAULT_MAX_YEAR) -> Warehouse:
     """The warehouse holding the batch load of ``source_dir``.
 
-    The load runs once per snapshot of the source files (their paths,
-    lengths and modification times) and session work folder; later calls
-    reuse the stored warehouse, so each report reads only the fact and the
+    The load runs once per snapshot of the source files. A register under the
+    shared checkpoint folder names the finished warehouses, so later calls, also
+    from other applications, reuse them: each report reads only the fact and the
     dimensions it joins, with filters pushed into those scans. Callers only
     read it (or refresh the snapshot table, which no load reads).
     """
-    files = tuple(f for t in SOURCE_TABLES for f in list_files(spark, source_path(source_dir, t)))
-    key = (checkpoint_root(spark), source_dir.rstrip("/"), max_year, files)
-    root = _LOADED.get(key)
-    if root is None or not path_exists(spark, f"{root}/{_LOAD_DONE}"):
-        root = new_work_dir(spark, "warehouse")
-        wh = Warehouse(spark, root)
+    shared = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    name = hashlib.sha256(repr((source_dir.rstrip("/"), max_year, _snapshot(spark, source_dir))).encode()).hexdigest()[:24]
+    entry = f"{shared}/loaded-warehouses/{name}"
+    if not path_exists(spark, f"{entry}/_SUCCESS"):
+        wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
         wh.load(classified(spark, source_dir, max_year), count=False)
-        spark.createDataFrame([(len(files),)], "source_files int").write.parquet(f"{root}/{_LOAD_DONE}")
-        _LOADED[key] = root
-    return Warehouse(spark, root)
+        # Of two applications that load at the same time both may register; each warehouse is complete.
+        spark.createDataFrame([(wh.root,)], "root string").write.mode("append").parquet(entry)
+    return Warehouse(spark, spark.read.schema("root string").parquet(entry).agg(F.min("root")).first()[0])
 
 
 def stored_star(spark: SparkSession, source_dir: str, max_year: int = DEFAULT_MAX_YEAR) -> Star:

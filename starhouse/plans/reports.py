@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.operators import reports as R
+from starhouse.operators.lines import accepted_lines
 from starhouse.plans import inputs
-from starhouse.plans.inputs import STAR_CTE_SQL
+from starhouse.plans.inputs import CLASSIFIED_LINES_CTE_SQL, STAR_CTE_SQL
 
 
 def supplier_sales_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,6 +52,11 @@ def store_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.store_product_sales(inputs.stored_star(spark, source_dir))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in one order, from all accepted lines."""
+    return R.products_bought_together(accepted_lines(inputs.classified(spark, source_dir)))
+
+
 def store_slice_monthly(spark: SparkSession, source_dir: str, store_name: str = "Tech Haven") -> DataFrame:
     """Monthly product sales of one store, years pooled."""
     return R.store_slice_monthly(inputs.stored_star(spark, source_dir), store_name)
@@ -171,3 +177,11 @@ SELECT StoreID, StoreName, CustomerName, Month, TotalSales FROM (
     GROUP BY f.StoreID, s.StoreName, f.CustomerID, c.CustomerName, month(f.OrderDate), year(f.OrderDate)
 ) ORDER BY StoreID, CustomerID, Month, Year
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH " + CLASSIFIED_LINES_CTE_SQL + """,
+baskets AS (SELECT DISTINCT order_id_num AS o, product_id_num AS p FROM accepted),
+orders AS (SELECT p, count(*) AS n FROM baskets GROUP BY p)
+SELECT a.p AS ProductA, b.p AS ProductB, count(*) AS orders_together, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b
+FROM baskets a JOIN baskets b ON a.o = b.o AND a.p < b.p JOIN orders x ON x.p = a.p JOIN orders y ON y.p = b.p
+GROUP BY a.p, b.p
+"""

@@ -64,17 +64,17 @@ def lost_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, source_dir: str, max_year: int = DEFAULT_MAX_YEAR) -> DataFrame:
     """One-row audit balancing stored, distinct, accepted, rejected and fact counts and sales.
 
-    Three independent aggregates (stored rows, distinct lines, fact) are
+    Two independent aggregates (lines and fact) are
     stacked as (metric, value) rows and pivoted into one row, so no join is
     needed to put them side by side.
     """
     classified = inputs.classified(spark, source_dir, max_year)
     # Per distinct seq: its status and sales; copies of one seq are identical.
-    per_seq = classified.select(
+    per_seq = classified.groupBy(
         "seq", F.col("reject_reason").isNull().alias("accepted"), "sales"
-    ).distinct()
-    stored = classified.agg(F.count(F.lit(1)).alias("stored_rows"))
+    ).agg(F.count(F.lit(1)).alias("copies"))
     lines = per_seq.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("stored_rows"),
         F.count(F.lit(1)).alias("input_rows"),
         F.count(F.when(F.col("accepted"), 1)).alias("accepted_rows"),
         F.count(F.when(~F.col("accepted"), 1)).alias("rejected_rows"),
@@ -92,7 +92,7 @@ def load_reconciliation(spark: SparkSession, source_dir: str, max_year: int = DE
 
     names = ["stored_rows", "input_rows", "accepted_rows", "rejected_rows",
              "accepted_sales", "fact_rows", "fact_sales"]
-    row = (metrics(stored).unionByName(metrics(lines)).unionByName(metrics(fact))
+    row = (metrics(lines).unionByName(metrics(fact))
            .groupBy().pivot("metric", names).agg(F.first("value")))
     zero = F.lit(0).cast("long")
     return row.select(

@@ -1,15 +1,14 @@
 """Streaming and extract jobs.
 
-The streaming jobs read the feed table's files as a file stream (the feed
-folder is where new lines land), load them into a fresh warehouse under the
-checkpoint root and return its final fact. ``incremental_extract`` copies
-new lines from a feed into a landing folder for a stream to read, when the
-feed itself cannot be streamed.
+The streaming jobs extract the feed table into a landing folder in chunks of
+bounded size, stream each into a fresh warehouse under the checkpoint root and
+return one of its tables. ``incremental_extract`` takes one such slice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from starhouse import schema as S
 from starhouse.operators.cleanse import master_as_of
@@ -18,10 +17,12 @@ from starhouse.plans import inputs
 from starhouse.plans.warehouse import fresh_warehouse
 from starhouse.session import new_work_dir
 from starhouse.sources.extract import extract_slice
-from starhouse.sources.readers import source_path
 from starhouse.streaming.loader import landing_stream, start_warehouse_stream
 from starhouse.warehouse import Warehouse
 
+# Different lines that one streamed chunk may hold.
+LINES_PER_CHUNK = 50_000_000
+
 
 def incremental_extract(spark: SparkSession, source_dir: str, high_water: int | None = None,
                         landing: str | None = None) -> DataFrame:
@@ -31,50 +32,78 @@ def incremental_extract(spark: SparkSession, source_dir: str, high_water: int |
                          resume=high_water is None)
 
 
-def stream_into(spark: SparkSession, lines_glob: str, wh: Warehouse, master_for_chunk, checkpoint: str,
-                as_of: str | None = None, max_files_per_trigger: int | None = None,
-                sample_path: str | None = None) -> None:
-    """Run the warehouse stream over every file matching ``lines_glob``, then stop."""
-    lines = landing_stream(spark, lines_glob, max_files_per_trigger, sample_path)
-    query = start_warehouse_stream(lines, wh, master_for_chunk, checkpoint, as_of=as_of)
-    query.awaitTermination()
+def stream_feed(spark: SparkSession, source_dir: str, lines_per_chunk: int = LINES_PER_CHUNK,
+                live_master: bool = False, **options) -> Warehouse:
+    """Stream the feed table into a fresh warehouse, in seq order and in chunks of bounded size.
 
+    Each chunk is extracted into a landing folder and streamed from there as
+    one micro-batch, holding at most ``lines_per_chunk`` different lines. Only
+    the Parquet row groups of its seq range are read. ``options`` go to
+    ``start_warehouse_stream``.
+    """
+    wh, landing, checkpoint = fresh_warehouse(spark), new_work_dir(spark, "landing"), new_work_dir(spark, "stream-checkpoint")
+    wh.create()
+    feed = inputs.feed(spark, source_dir)
 
-def feed_stream_glob(source_dir: str) -> str:
-    """A glob that matches the feed table alone, whether it is one file or a folder of files.
+    def master() -> DataFrame:
+        if live_master:
+            return master_as_of(inputs.master(spark, source_dir), inputs.changes(spark, source_dir))
+        return inputs.master_first(spark, source_dir)
 
-    A file stream takes a single file only through a glob, hence the one-letter class at the end.
-    """
-    path = source_path(source_dir, "txn_feed")
-    return f"{path[:-1]}[{path[-1]}]"
+    low = feed.agg(F.min("seq")).first()[0]
+    while low is not None:
+        extract_slice(spark, feed, landing, low - 1, up_to=low + lines_per_chunk - 1)
+        start_warehouse_stream(landing_stream(spark, f"{landing}/slice_from_*"), wh, master, checkpoint,
+                               as_of="landed_at" if live_master else None, **options).awaitTermination()
+        low = feed.where(F.col("seq") >= low + lines_per_chunk).agg(F.min("seq")).first()[0]
+    return wh
 
 
-def stream_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_warehouse_load(spark: SparkSession, source_dir: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """Stream the feed into a fresh warehouse and return the final fact."""
-    wh = fresh_warehouse(spark)
-    stream_into(spark, feed_stream_glob(source_dir), wh, lambda: inputs.master_first(spark, source_dir),
-                new_work_dir(spark, "stream-checkpoint"),
-                sample_path=source_path(source_dir, "txn_feed"))
-    return wh.read(S.FACT_TABLE)
+    return stream_feed(spark, source_dir, lines_per_chunk).read(S.FACT_TABLE)
 
 
-def stream_load_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the feed into a fresh warehouse and return its load log, one row per micro-batch."""
-    wh = fresh_warehouse(spark)
-    stream_into(spark, feed_stream_glob(source_dir), wh, lambda: inputs.master_first(spark, source_dir),
-                new_work_dir(spark, "stream-checkpoint"),
-                sample_path=source_path(source_dir, "txn_feed"))
-    return wh.read(S.LOAD_LOG_TABLE)
+def stream_load_log(spark: SparkSession, source_dir: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Stream the feed into a fresh warehouse and return its load log, one row per chunk."""
+    return stream_feed(spark, source_dir, lines_per_chunk).read(S.LOAD_LOG_TABLE)
 
 
-def stream_load_live_master(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_load_live_master(spark: SparkSession, source_dir: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """As ``stream_warehouse_load`` with each line meeting the master in force when it landed."""
-    wh = fresh_warehouse(spark)
-    stream_into(spark, feed_stream_glob(source_dir), wh,
-                lambda: master_as_of(inputs.master(spark, source_dir), inputs.changes(spark, source_dir)),
-                new_work_dir(spark, "stream-checkpoint"), as_of="landed_at",
-                sample_path=source_path(source_dir, "txn_feed"))
-    return wh.read(S.FACT_TABLE)
+    return stream_feed(spark, source_dir, lines_per_chunk, live_master=True).read(S.FACT_TABLE)
+
+
+def chunk_audit(wh: Warehouse) -> DataFrame:
+    """Per streamed chunk: its seq range, lines read, accepted and rejected, and rows appended per table.
+
+    Appended rows are the growth of each table since the chunk before, so a
+    chunk that stopped half-way and was replayed shows what it stored in all.
+    The window runs over one small row per chunk.
+    """
+    sizes = [c for c in S.CHUNK_SIZES.fieldNames() if c != "load_id"]
+    before = Window.orderBy("first_seq")
+    return wh.read(S.LOAD_LOG_TABLE).where("min_seq is not null").join(wh.read(S.CHUNK_SIZES_TABLE), "load_id").select(
+        F.col("min_seq").alias("first_seq"), F.col("max_seq").alias("last_seq"), F.col("stored_lines").alias("lines_read"),
+        F.col("accepted_lines").alias("lines_accepted"), F.col("rejected_lines").alias("lines_rejected"), *sizes,
+    ).select("first_seq", "last_seq", "lines_read", "lines_accepted", "lines_rejected",
+             *[(F.col(c) - F.lag(c, 1, 0).over(before)).alias(c) for c in sizes])
+
+
+def stream_chunk_audit(spark: SparkSession, source_dir: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Stream the feed into a fresh warehouse and audit the load chunk by chunk."""
+    return chunk_audit(stream_feed(spark, source_dir, lines_per_chunk, log_sizes=True))
+
+
+def sales_summary(wh: Warehouse) -> DataFrame:
+    """Orders and sales per month, store, supplier and product, from the stored summary alone."""
+    return wh.read(S.SUMMARY_TABLE).groupBy("Year", "Month", "StoreID", "SupplierID", "ProductID").agg(
+        F.sum("Orders").alias("Orders"), F.sum("TotalSales").alias("TotalSales"))
+
+
+def stream_sales_summary(spark: SparkSession, source_dir: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Stream the feed into a fresh warehouse that keeps a monthly sales summary; return the summary."""
+    return sales_summary(stream_feed(spark, source_dir, lines_per_chunk, summarize=True))
 
 
 def batch_load_live_master(spark: SparkSession, source_dir: str) -> DataFrame:

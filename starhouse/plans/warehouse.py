@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from starhouse import schema as S
 from starhouse.operators import reports
 from starhouse.operators.integrity import check_integrity as integrity_of
+from starhouse.operators.cleanse import master_versions
 from starhouse.operators.lines import accepted_lines, classify_lines
-from starhouse.operators.star import dim_customer
+from starhouse.operators.star import dim_customer, fact_transactions
+from starhouse.operators.star import quarantine_rows as rejected_rows
 from starhouse.plans import inputs
 from starhouse.session import new_work_dir
 from starhouse.warehouse import Warehouse, load_counts
@@ -84,6 +86,23 @@ def quarantine_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return inputs.stored_warehouse(spark, source_dir).read(S.QUARANTINE_TABLE)
 
 
+def fact_versioned_master(spark: SparkSession, source_dir: str, max_year: int = S.DEFAULT_MAX_YEAR) -> DataFrame:
+    """The order fact at the price, supplier and store in force when each line landed.
+
+    Writes the product versions with their validity periods, the quarantine of
+    lines that no version lets in, and the fact, in a fresh warehouse folder.
+    """
+    wh = fresh_warehouse(spark)
+    versions = master_versions(inputs.master(spark, source_dir), inputs.changes(spark, source_dir))
+    versions.write.parquet(f"{wh.root}/PRODUCT_VERSIONS")
+    stored = spark.read.schema(versions.schema).parquet(f"{wh.root}/PRODUCT_VERSIONS")
+    lines = classify_lines(inputs.feed(spark, source_dir), stored, max_year, as_of="landed_at")
+    wh.append_absent(S.QUARANTINE_TABLE, rejected_rows(lines), count=False)
+    fact = fact_transactions(accepted_lines(lines), version=True)
+    fact.write.parquet(f"{wh.root}/VERSIONED_FACT")
+    return spark.read.schema(fact.schema).parquet(f"{wh.root}/VERSIONED_FACT")
+
+
 def _split(spark: SparkSession, source_dir: str, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
     classified = inputs.classified(spark, source_dir)
     t = F.lit(cutoff).cast("timestamp")
@@ -146,10 +165,15 @@ def reprocess_no_master_rejects(spark: SparkSession, source_dir: str) -> DataFra
     return retry_no_master(wh, inputs.effective(spark, source_dir))
 
 
+def view_paths(wh: Warehouse) -> dict[str, str]:
+    """The folders that ``REPORT_VIEWS_SQL`` reads."""
+    return {"fact": wh.path(S.FACT_TABLE), "time": wh.path("TIME_DIM"),
+            "store": wh.path("STORE_DIM"), "customer": wh.path("CUSTOMER_DIM")}
+
+
 def register_report_views(wh: Warehouse) -> list[str]:
     """Register the three report views over ``wh``; they recompute on every read."""
-    paths = {"fact": wh.path(S.FACT_TABLE), "time": wh.path("TIME_DIM"),
-             "store": wh.path("STORE_DIM"), "customer": wh.path("CUSTOMER_DIM")}
+    paths = view_paths(wh)
     for name, sql in REPORT_VIEWS_SQL.items():
         wh.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql.format(**paths)}")
     return list(REPORT_VIEWS_SQL)
@@ -201,3 +225,31 @@ def create_star_schema(spark: SparkSession, source_dir: str, database: str = "sa
 def check_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violation counts of the six primary and five foreign keys of a batch load."""
     return integrity_of(inputs.stored_star(spark, source_dir))
+
+
+# Reference SQL (DuckDB) for the fact at the product version in force; each line looks up its latest version.
+FACT_VERSIONED_MASTER_SQL = "WITH " + inputs.CLASSIFIED_LINES_CTE_SQL + """,
+changed AS (
+    SELECT try_cast(regexp_extract(product_id, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS product_id, master_seq, changed_at,
+           CASE WHEN regexp_extract(split_part(product_price, '$', 1), '^\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*$', 1) <> ''
+                 AND instr(product_price, '$') > 0
+                THEN try_cast(trim(split_part(product_price, '$', 1)) AS DOUBLE) END AS price,
+           coalesce(supplier_id, 0) AS supplier_id, coalesce(store_id, 0) AS store_id
+    FROM master_changes
+),
+versions AS (
+    SELECT product_id, master_seq, TIMESTAMPTZ '1900-01-01 00:00:00+00' AS since, price, supplier_id, store_id FROM master_first
+    UNION ALL SELECT product_id, master_seq, changed_at, price, supplier_id, store_id FROM changed WHERE product_id IS NOT NULL
+),
+met AS (
+    SELECT d.seq, d.order_id_num, d.parsed_date, d.product_id_num, d.customer_id_num, d.quantity, v.*,
+           row_number() OVER (PARTITION BY d.seq ORDER BY v.since DESC, v.master_seq DESC) AS latest
+    FROM dated d JOIN versions v ON v.product_id = d.product_id_num AND v.since <= d.landed_at
+    WHERE d.order_id_num IS NOT NULL AND d.customer_id_num IS NOT NULL AND d.date_well_formed
+      AND d.parsed_date IS NOT NULL AND year(d.parsed_date) <= 2046
+)
+SELECT order_id_num AS OrderID, parsed_date AS OrderDate, product_id_num AS ProductID, master_seq AS VersionSeq,
+       customer_id_num AS CustomerID, supplier_id AS SupplierID, store_id AS StoreID, CAST(trunc(quantity * price) AS BIGINT) AS Sales
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id_num ORDER BY seq) AS rn FROM met WHERE latest = 1 AND price IS NOT NULL)
+WHERE rn = 1
+"""

@@ -138,6 +138,27 @@ LOAD_LOG = T.StructType(
     ]
 )
 
+# Stored rows of every table after a streamed chunk.
+CHUNK_SIZES = T.StructType(
+    [T.StructField("load_id", T.StringType())]
+    + [T.StructField(f"{c}_rows", T.LongType())
+       for c in ("product", "supplier", "customer", "store", "time", "fact", "quarantine")]
+)
+
+# Monthly sales of the fact rows that one load appended; totals are sums over the loads.
+SALES_SUMMARY = T.StructType(
+    [
+        T.StructField("load_id", T.StringType()),
+        T.StructField("Year", T.IntegerType()),
+        T.StructField("Month", T.IntegerType()),
+        T.StructField("StoreID", T.LongType()),
+        T.StructField("SupplierID", T.LongType()),
+        T.StructField("ProductID", T.LongType()),
+        T.StructField("Orders", T.LongType()),
+        T.StructField("TotalSales", T.LongType()),
+    ]
+)
+
 # Table name -> (schema, key columns). Dimensions come before the fact so
 # that a load writes every member before any fact row that refers to it.
 STAR_TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
@@ -154,6 +175,8 @@ FACT_TABLE = "Transactions_Fact"
 QUARANTINE_TABLE = "QUARANTINE"
 SNAPSHOT_TABLE = "STOREANALYSIS_TABLE"
 LOAD_LOG_TABLE = "LOAD_LOG"
+CHUNK_SIZES_TABLE = "CHUNK_SIZES"
+SUMMARY_TABLE = "SALES_SUMMARY"
 
 # Reject reasons in the order they are tested; the first that applies wins.
 REJECT_REASONS = (

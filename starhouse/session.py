@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library expects; all are public Spark options.
 RECOMMENDED_CONF = {
@@ -77,16 +77,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, length, modification time) of every file under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    found = []
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        status = files.next()
-        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return sorted(found)
+def stored_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of every data file under ``paths``; no content is read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths)).drop("content")

@@ -34,8 +34,8 @@ def slice_path(landing: str, high_water: int | None) -> str:
 
 
 def extract_slice(spark: SparkSession, feed: DataFrame, landing: str,
-                  high_water: int | None = None, resume: bool = True) -> DataFrame:
-    """Copy feed lines with seq above the mark into a new slice; return the slice.
+                  high_water: int | None = None, resume: bool = True, up_to: int | None = None) -> DataFrame:
+    """Copy feed lines with seq above the mark, and at most ``up_to``, into a new slice; return the slice.
 
     With ``resume`` and no explicit ``high_water``, the mark is read from the
     landing folder's state. Rows are written range-partitioned and sorted by
@@ -45,6 +45,7 @@ def extract_slice(spark: SparkSession, feed: DataFrame, landing: str,
     if high_water is None and resume:
         high_water = high_water_mark(spark, landing)
     rows = feed if high_water is None else feed.where(F.col("seq") > F.lit(high_water))
+    rows = rows if up_to is None else rows.where(F.col("seq") <= F.lit(up_to))
     target = slice_path(landing, high_water)
     # Range partitioning on seq also clusters the copies of a seq, so the
     # de-duplication runs inside the same partitions: one shuffle in all.

@@ -9,11 +9,17 @@ Catalyst can push filters and column pruning down into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starhouse import schema as S
+from starhouse.session import stored_files
 
 
 class SchemaMismatchError(ValueError):
@@ -37,11 +43,30 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         )
 
 
+def _missing_columns(names: list[str]):
+    """Arrow function from file paths to the files that lack a column, read from their footers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for uri in batch["path"].to_pylist():
+                try:
+                    store, path = (fs.LocalFileSystem(), "/" + uri[5:].lstrip("/")) if uri.startswith("file:") else fs.FileSystem.from_uri(uri)
+                except pa.ArrowInvalid:  # a store that PyArrow has no client for
+                    continue
+                lacking = set(names) - set(pq.read_schema(path, filesystem=store).names)
+                if lacking:
+                    found.append((uri, ", ".join(sorted(lacking))))
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], ["path", "lacking"])
+    return run
+
+
 def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType, fmt: str = "parquet") -> None:
     """Raise when the files under ``path``, taken together, differ from ``declared``.
 
     Spark merges the schemas of all files in a distributed step, so a column
-    renamed or retyped in any one of them is found.
+    renamed or retyped in any one of them is found. Where there are several
+    files, a second step finds those that merely lack a column; it needs a
+    file system that PyArrow can open.
     """
     try:
         found = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
@@ -50,6 +75,11 @@ def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType,
             raise SchemaMismatchError(f"{path}: {error}") from error
         raise
     check_schema(found, declared, path)
+    files = stored_files(spark, path).select("path")
+    if len(files.take(2)) > 1:
+        lacking = files.mapInArrow(_missing_columns(declared.fieldNames()), "path string, lacking string").first()
+        if lacking is not None:
+            raise SchemaMismatchError(f"{lacking.path}: lacks {lacking.lacking}")
 
 
 def read_declared(spark: SparkSession, path: str, declared: T.StructType,

@@ -51,6 +51,8 @@ def start_warehouse_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     after_dimensions: Callable[[int], None] | None = None,
+    summarize: bool = False,
+    log_sizes: bool = False,
 ) -> StreamingQuery:
     """Start loading ``lines`` (a streaming DataFrame) into ``warehouse``.
 
@@ -58,7 +60,8 @@ def start_warehouse_stream(
     data with one row per product id, or, with ``as_of`` naming the landing
     time column, the validity intervals of ``master_as_of``.
     ``after_dimensions`` is called with the batch id between the dimension
-    and the fact writes.
+    and the fact writes. ``summarize`` keeps the monthly sales summary
+    current, ``log_sizes`` records the size of every table after each chunk.
     """
     warehouse.create()
     # Log rows are keyed by stream and batch, so a replayed batch logs once.
@@ -67,7 +70,10 @@ def start_warehouse_stream(
     def load_chunk(chunk: DataFrame, batch_id: int) -> None:
         classified = classify_lines(chunk, master_for_chunk(), max_year, as_of)
         hook = (lambda: after_dimensions(batch_id)) if after_dimensions else None
-        warehouse.load(classified, count=False, after_dimensions=hook, load_id=f"{stream_name}-batch-{batch_id:06d}")
+        load_id = f"{stream_name}-batch-{batch_id:06d}"
+        warehouse.load(classified, count=False, after_dimensions=hook, load_id=load_id, summarize=summarize)
+        if log_sizes:
+            warehouse.log_sizes(load_id)
 
     writer = lines.writeStream.foreachBatch(load_chunk).option("checkpointLocation", checkpoint)
     if processing_time:

@@ -11,12 +11,15 @@ reader sees a fact row without its members.
 
 Parquet has no primary keys or ``MERGE``; this single-writer protocol is
 what keeps the tables keyed. Stored rows are never rewritten except by the
-explicit quarantine update of a reprocess and the full-refresh snapshot.
+operations that replace a table as a whole: the quarantine update of a
+reprocess, the full-refresh snapshot, compaction and withdrawals. These write a
+new version of the table beside the old one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -27,14 +30,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starhouse import schema as S
-from starhouse.operators.star import Star, build_star, quarantine_rows
-from starhouse.session import path_exists
+from starhouse.operators.lines import accepted_lines
+from starhouse.operators.reports import monthly_summary
+from starhouse.operators.star import Star, build_star, quarantine_rows, sold_master_rows
+from starhouse.session import path_exists, stored_files
 
 # Table name -> (schema, key columns) for everything the loader writes.
 LOADED_TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     **S.STAR_TABLES,
     S.QUARANTINE_TABLE: (S.QUARANTINE, S.LINE_COLUMNS),
     S.LOAD_LOG_TABLE: (S.LOAD_LOG, ("load_id",)),
+    S.CHUNK_SIZES_TABLE: (S.CHUNK_SIZES, ("load_id",)),
+    S.SUMMARY_TABLE: (S.SALES_SUMMARY, ("load_id",)),
 }
 
 
@@ -74,10 +81,6 @@ def load_stats(classified: DataFrame) -> dict:
     return row
 
 
-# Tables whose content can be replaced as a whole; the others only grow.
-REPLACED_TABLES = (S.QUARANTINE_TABLE, S.SNAPSHOT_TABLE)
-
-
 class Warehouse:
     """The star, the quarantine and the snapshot table under one root folder."""
 
@@ -88,7 +91,7 @@ class Warehouse:
     # ------------------------------------------------------------ layout
     def path(self, table: str) -> str:
         """The folder of the table's version in force."""
-        return self._version(table, self._current_version(table) if table in REPLACED_TABLES else 0)
+        return self._version(table, self._current_version(table))
 
     def schema_of(self, table: str) -> T.StructType:
         if table == S.SNAPSHOT_TABLE:
@@ -168,7 +171,7 @@ class Warehouse:
 
     def load(self, classified: DataFrame, keep: tuple[str, ...] = (), quarantine: bool = True,
              count: bool = True, after_dimensions: Callable[[], None] | None = None,
-             load_id: str | None = None) -> dict[str, Append]:
+             load_id: str | None = None, summarize: bool = False) -> dict[str, Append]:
         """Insert-if-absent the star and quarantine of ``classified`` lines.
 
         Five dimensions first, then the fact, then the quarantine, then one
@@ -182,10 +185,17 @@ class Warehouse:
         hook for progress reporting and for testing recovery from a stop at
         that point). ``load_id`` names the load in the log (a streamed
         micro-batch passes its batch id, so a replayed batch logs once).
+
+        With ``summarize`` the monthly sales of the new fact rows are added to
+        the summary table, just before the fact. Both appends are atomic and
+        the summary's is keyed by ``load_id``, so a load that stops between
+        them and runs again over the same lines and master data counts once.
         """
+        load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        sold = sold_master_rows(accepted_lines(classified)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            star = build_star(classified)
+            star = build_star(classified, sold)
             stats = load_stats(classified)
             bounds = stats["bounds"]
             result: dict[str, Append] = {}
@@ -194,14 +204,18 @@ class Warehouse:
                                                    bounds.get(table))
             if after_dimensions is not None:
                 after_dimensions()
+            if summarize:
+                new = self.absent_rows(S.FACT_TABLE, star.fact, bounds.get(S.FACT_TABLE))
+                self.append_absent(S.SUMMARY_TABLE, monthly_summary(new).withColumn("load_id", F.lit(load_id)), count=False)
             result[S.FACT_TABLE] = self.append_absent(S.FACT_TABLE, star.fact, S.FACT_TABLE in keep, count,
                                                       bounds.get(S.FACT_TABLE))
             if quarantine:
                 result[S.QUARANTINE_TABLE] = self.append_absent(
                     S.QUARANTINE_TABLE, quarantine_rows(classified), S.QUARANTINE_TABLE in keep, count)
-            self._log(load_id or f"load-{uuid.uuid4().hex[:12]}", stats)
+            self._log(load_id, stats)
             return result
         finally:
+            sold.unpersist()
             classified.unpersist()
 
     def _log(self, load_id: str, stats: dict) -> None:
@@ -222,13 +236,17 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_catalog'")
         names = []
         for table in (*S.DIMENSION_TABLES, S.FACT_TABLE, S.QUARANTINE_TABLE, S.LOAD_LOG_TABLE):
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema_of(table).fields)
-            name = f"{database}.{table}"
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{self.path(table)}'")
-            names.append(name)
+            names.append(self.register_table(database, table))
         return names
 
+    def register_table(self, database: str, table: str) -> str:
+        """Create (or replace) one catalog table over the table's version in force; return its name."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema_of(table).fields)
+        name = f"{database}.{table}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{self.path(table)}'")
+        return name
+
     # ------------------------------------------------------------ rewrites
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table's content with ``rows``, which may be computed from it.
@@ -240,6 +258,24 @@ class Warehouse:
         target = self._version(table, self._current_version(table) + 1)
         rows.select(*self.schema_of(table).fieldNames()).write.mode("overwrite").parquet(target)
 
+    def compact(self, table: str, file_bytes: int = 256 << 20) -> tuple[int, int]:
+        """Rewrite a table into files of about ``file_bytes``; return its file counts before and after.
+
+        No row changes. A table that would not get fewer files is left alone.
+        """
+        files = stored_files(self.spark, self.path(table)).agg(F.count("*").alias("n"), F.sum("length").alias("size")).first()
+        wanted = max(1, math.ceil((files.size or 0) / file_bytes))
+        if wanted >= files.n:
+            return files.n, files.n
+        keys = self.key_of(table)
+        self.replace(table, self.read(table).repartitionByRange(wanted, *keys).sortWithinPartitions(*keys))
+        return files.n, stored_files(self.spark, self.path(table)).count()
+
+    def log_sizes(self, load_id: str) -> None:
+        """Record the stored rows of every table after a load, once per ``load_id``."""
+        sizes = [self.count(t) for t in (*S.DIMENSION_TABLES, S.FACT_TABLE, S.QUARANTINE_TABLE)]
+        self.append_absent(S.CHUNK_SIZES_TABLE, self.spark.createDataFrame([(load_id, *sizes)], S.CHUNK_SIZES), count=False)
+
     def _version(self, table: str, number: int) -> str:
         return f"{self.root}/{table}" + (f"__v{number}" if number else "")
 
