@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -123,7 +124,10 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     payload it refers to. An index row given twice gives its record twice.
     """
     piece = F.expr(f"offset div {_SLICE_BYTES}")
-    sorted_ranges = selected.select("archive", "offset", "length").repartition("archive", piece).sortWithinPartitions("archive", "offset")
+    # The rows are small beside the records they point to, so the number of tasks follows the bytes to read.
+    tasks = max(1, math.ceil((selected.agg(F.sum("length")).first()[0] or 0) / _SLICE_BYTES))
+    sorted_ranges = selected.select("archive", "offset", "length").repartition(
+        tasks, "archive", piece).sortWithinPartitions("archive", "offset")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
