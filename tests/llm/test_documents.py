@@ -1,6 +1,7 @@
 """Operators on whole documents against brute force, round trips and held-out accuracy."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -120,6 +121,41 @@ def test_target_like_texts_score_lower(spark):
     assert (rows[60].n_tokens, rows[60].score, rows[61].score) == (0, None, None)
 
 
+def test_scores_match_counted_word_pairs(spark):
+    # Made-up texts. The Cyrillic and the Chinese ones differ in their words only, not in spacing or length.
+    rng = random.Random(9)
+    wholes = [["мама", "рама", "мыла"], ["небо", "море", "поле"], ["山", "水，", "火"], ["天", "地。", "人"], ["Don't", "x-1", "end."], ["ไทย", "한국", "🙂é"]]
+    texts = [("" if k in (2, 3) else " ").join(rng.choices(wholes[k], k=12)) for _ in range(8) for k in range(6)] + [None, "", " \n", "once"]
+    targets = {i for i in range(48) if i % 2 == 0 and i < 36}
+    alone = "\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E\u0E00-\u107F\u1780-\u17FF\u2000-\u9FFF\uF000-\U0010FFFF"
+    found = [re.findall(f"[{alone}]|[^{alone}\\s]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
+    grams = [Counter([*w, None, *zip([None, *w], [*w, None])]) if w else Counter() for w in found]
+    vocabulary = len({g for c in grams for g in c if not isinstance(g, tuple)})
+    every = [sum((c for i, c in enumerate(grams) if (i in targets) == side), Counter()) for side in (True, False)]
+
+    def losses(i):
+        counts = [c - grams[i] if (i in targets) == side else c for side, c in zip((True, False), every)]
+        sizes = [sum(n for g, n in c.items() if not isinstance(g, tuple)) for c in counts]
+        for c, size in zip(counts, sizes):
+            total = 0
+            for v, w in zip([None, *found[i]], [*found[i], None]):
+                p = (counts[0][w] + counts[1][w] + 1) / (sum(sizes) + vocabulary)
+                p = 0.8 * c[w] / size + 0.2 * p
+                total -= math.log(0.8 * c[v, w] / c[v] + 0.2 * p if c[v] else p)
+            yield total / (len(found[i]) + 1)
+
+    ids = spark.createDataFrame([(i,) for i in [*targets, *range(900, 950)]], "doc_id long")  # some have no document
+    for batch_bytes in (1 << 23, 500):
+        rows = sorted(cross_entropy.score_documents(documents(spark, texts), ids, batch_bytes).select(
+            "row.doc_id", "n_tokens", "target_loss", "background_loss", "score").collect())
+        assert [r.n_tokens for r in rows] == [len(w) for w in found]
+        for r in rows:
+            expected = list(losses(r.doc_id)) if found[r.doc_id] else None
+            assert [r.target_loss, r.background_loss] == (pytest.approx(expected) if expected else [None, None])
+    scores = {k: [r.score for r in rows[36:48] if r.doc_id % 6 == k] for k in range(4)}
+    assert max(scores[0]) < min(scores[1]) and max(scores[2]) < min(scores[3])
+
+
 def test_archives_give_back_every_page(spark, tmp_dir):
     # Made-up pages: equal payloads above and below the limit, nulls, line breaks in a URL, a repeated row.
     big, small = "é" * 600, "x" * 999
