@@ -19,6 +19,9 @@ from starhouse.llm.near_dedup import find_near_duplicates
 from starhouse.llm.passage_dedup import cut_repeated_passages
 from starhouse.llm.quality import assess_quality
 
+WINDOW = 10  # words in a row that give a benchmark passage away
+SHORT_ITEMS = 0.5  # share of a document's words from which shorter benchmark items count
+
 
 def _with_text(found: DataFrame, columns: list[str]) -> DataFrame:
     """The original columns with a new text, and its length where the table keeps one."""
@@ -44,8 +47,12 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row, or a whole item, of the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("n_hit > 0")
+    """Drop documents that hold ten words in a row of the benchmark, or consist by half or more of its shorter items.
+
+    An item of a few words, such as a name, also stands in texts that have nothing to do with the benchmark.
+    """
+    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), length=WINDOW).where(
+        F.col("n_hit") > 0).where((F.col("longest") == WINDOW) | (F.col("n_hit") >= SHORT_ITEMS * F.col("n_words")))
     hit = saved(found.select("id", "text_hash").distinct(), "contaminated")
     same = (F.coalesce(docs["doc_id"], F.lit(NO_ID)) == hit["id"]) & (F.xxhash64(docs["text"]) == hit["text_hash"])
     return docs.join(hit, same, "left_anti")

@@ -78,11 +78,13 @@ def _fingerprinted(sizes: list[int] | None, length: int, gram: int, bitmap=None)
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, gram: int = 5,
                        bitmap_words: int = 1 << 17) -> DataFrame:
-    """``row`` (the caller's columns but the text), ``id``, ``text_hash``, ``n_words``, ``n_hit`` words and ``items``.
+    """``row`` (the caller's columns but the text), ``id``, ``text_hash``, ``n_words``, ``n_hit`` words, ``longest`` and ``items``.
 
     Words are runs of ASCII letters and digits and of any non-ASCII characters,
     with A-Z folded. ``items`` is the sorted list of the ids, as strings, of
-    items with a window in the document; an item with a null id still hits. A
+    items with a window in the document; an item with a null id still hits.
+    ``longest`` is the size of the largest window found, below ``length`` if only
+    shorter items were. A
     null or empty text has no words and no hits, on either side. The bitmap has
     ``64 * bitmap_words`` bits (a power of two); a fuller one only lets more
     windows into the join.
@@ -110,10 +112,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10,
         items, ["fingerprint", "content", "size"])
     covered = "size(array_distinct(flatten(transform(spans, s -> sequence(s.start, s.start + s.size - 1)))))"
     found = hits.groupBy("id", "text_hash").agg(
-        F.collect_set(F.struct("start", "size")).alias("spans"), F.array_sort(F.collect_set("item")).alias("items")
-    ).select("id", "text_hash", F.expr(f"cast({covered} as bigint)").alias("n_hit"), "items")
+        F.collect_set(F.struct("start", "size")).alias("spans"), F.array_sort(F.collect_set("item")).alias("items"),
+        F.max("size").cast("bigint").alias("longest")
+    ).select("id", "text_hash", F.expr(f"cast({covered} as bigint)").alias("n_hit"), "longest", "items")
     return scanned.drop("windows").join(found, ["id", "text_hash"], "left").select(
         "row", "id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
+        F.coalesce("longest", F.lit(0).cast("bigint")).alias("longest"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from starhouse.llm import cross_entropy, decontamination, language_id, near_dedup, quality, quotations, warc
 from tests.llm.texts import documents, random_words, shared_passage_texts
 
@@ -76,6 +77,15 @@ def test_contamination_matches_a_window_search(spark):
     assert [tuple(r)[1:] for r in sorted(found.collect())] == expected
 
 
+def test_short_benchmark_items_drop_only_texts_made_of_them(spark, tmp_dir):
+    # Made-up items and texts.
+    long_item = " ".join(f"q{i}" for i in range(12))
+    spark.createDataFrame([(1, "Paris"), (2, long_item)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    texts = ["We went to Paris by train last year", "Paris!", "So Paris", f"{'word ' * 50}{long_item}", "Nothing here", None]
+    kept = corpus_pipeline.drop_contaminated(spark, documents(spark, texts), tmp_dir).select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 4, 5]
+
+
 def test_quality_counts_and_verdicts(spark):
     rng = random.Random(6)
     prose = "\n".join(" ".join(random_words(rng, 12)) + "." for _ in range(8))
