@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starhouse import schema as S
 from starhouse.operators.cleanse import master_as_of
+from starhouse.operators.numbering import number_rows
 from starhouse.operators.star import build_star
 from starhouse.plans import inputs
 from starhouse.plans.warehouse import fresh_warehouse
@@ -32,6 +33,18 @@ def incremental_extract(spark: SparkSession, source_dir: str, high_water: int |
                          resume=high_water is None)
 
 
+def chunk_starts(feed: DataFrame, lines_per_chunk: int) -> list[int]:
+    """The lowest seq of every chunk when ``feed`` is cut, in seq order, after each ``lines_per_chunk`` different lines.
+
+    The driver gets one number per chunk. A feed that fits one chunk is only
+    counted, which reads no column.
+    """
+    if feed.count() <= lines_per_chunk:
+        return [r.seq for r in feed.agg(F.min("seq").alias("seq")).collect() if r.seq is not None]
+    numbered = number_rows(feed.select("seq").distinct(), [F.col("seq")], "place")
+    return sorted(r.seq for r in numbered.where((F.col("place") - 1) % lines_per_chunk == 0).select("seq").collect())
+
+
 def stream_feed(spark: SparkSession, source_dir: str, lines_per_chunk: int = LINES_PER_CHUNK,
                 live_master: bool = False, **options) -> Warehouse:
     """Stream the feed table into a fresh warehouse, in seq order and in chunks of bounded size.
@@ -50,12 +63,11 @@ def stream_feed(spark: SparkSession, source_dir: str, lines_per_chunk: int = LIN
             return master_as_of(inputs.master(spark, source_dir), inputs.changes(spark, source_dir))
         return inputs.master_first(spark, source_dir)
 
-    low = feed.agg(F.min("seq")).first()[0]
-    while low is not None:
-        extract_slice(spark, feed, landing, low - 1, up_to=low + lines_per_chunk - 1)
+    starts = chunk_starts(feed, lines_per_chunk)
+    for low, following in zip(starts, [*starts[1:], None]):
+        extract_slice(spark, feed, landing, low - 1, up_to=None if following is None else following - 1)
         start_warehouse_stream(landing_stream(spark, f"{landing}/slice_from_*"), wh, master, checkpoint,
                                as_of="landed_at" if live_master else None, **options).awaitTermination()
-        low = feed.where(F.col("seq") >= low + lines_per_chunk).agg(F.min("seq")).first()[0]
     return wh
 
 

@@ -4,6 +4,7 @@ faulty deliveries, and reports stored in the catalog."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -35,9 +36,8 @@ def compact_warehouse(wh: Warehouse) -> DataFrame:
 
 def warehouse_compaction(spark: SparkSession, source_dir: str, chunks: int = 4) -> DataFrame:
     """Compact the warehouse that a stream of the feed leaves after ``chunks`` chunks or more."""
-    low, high = inputs.feed(spark, source_dir).agg(F.min("seq"), F.max("seq")).first()
-    size = LINES_PER_CHUNK if low is None else min(LINES_PER_CHUNK, (high - low) // chunks + 1)
-    return compact_warehouse(stream_feed(spark, source_dir, size))
+    lines = inputs.feed(spark, source_dir).select("seq").distinct().count()
+    return compact_warehouse(stream_feed(spark, source_dir, min(LINES_PER_CHUNK, max(1, math.ceil(lines / chunks)))))
 
 
 # ------------------------------------------------------------ comparison

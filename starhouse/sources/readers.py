@@ -43,20 +43,21 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         )
 
 
-def _missing_columns(names: list[str]):
-    """Arrow function from file paths to the files that lack a column, read from their footers."""
+def _column_faults(names: list[str]):
+    """Arrow function from file paths to the files that lack a column, or whose footer cannot be read to tell."""
+    def fault(uri: str) -> str | None:
+        try:
+            store, path = (fs.LocalFileSystem(), "/" + uri[5:].lstrip("/")) if uri.startswith("file:") else fs.FileSystem.from_uri(uri)
+        except pa.ArrowInvalid:
+            return ("PyArrow cannot open this store, so its columns stay unchecked; "
+                    "keep the table in one file or on a store that PyArrow has a client for")
+        lacking = set(names) - set(pq.read_schema(path, filesystem=store).names)
+        return f"lacks {', '.join(sorted(lacking))}" if lacking else None
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for uri in batch["path"].to_pylist():
-                try:
-                    store, path = (fs.LocalFileSystem(), "/" + uri[5:].lstrip("/")) if uri.startswith("file:") else fs.FileSystem.from_uri(uri)
-                except pa.ArrowInvalid:  # a store that PyArrow has no client for
-                    continue
-                lacking = set(names) - set(pq.read_schema(path, filesystem=store).names)
-                if lacking:
-                    found.append((uri, ", ".join(sorted(lacking))))
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], ["path", "lacking"])
+            faults = pa.array([fault(uri) for uri in batch["path"].to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([batch["path"], faults], ["path", "fault"]).filter(faults.is_valid())
     return run
 
 
@@ -65,8 +66,8 @@ def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType,
 
     Spark merges the schemas of all files in a distributed step, so a column
     renamed or retyped in any one of them is found. Where there are several
-    files, a second step finds those that merely lack a column; it needs a
-    file system that PyArrow can open.
+    files, a second step finds those that merely lack a column. It needs a
+    file system that PyArrow can open and raises on any other.
     """
     try:
         found = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
@@ -77,9 +78,9 @@ def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType,
     check_schema(found, declared, path)
     files = stored_files(spark, path).select("path")
     if len(files.take(2)) > 1:
-        lacking = files.mapInArrow(_missing_columns(declared.fieldNames()), "path string, lacking string").first()
-        if lacking is not None:
-            raise SchemaMismatchError(f"{lacking.path}: lacks {lacking.lacking}")
+        found = files.mapInArrow(_column_faults(declared.fieldNames()), "path string, fault string").first()
+        if found is not None:
+            raise SchemaMismatchError(f"{found.path}: {found.fault}")
 
 
 def read_declared(spark: SparkSession, path: str, declared: T.StructType,

@@ -39,3 +39,13 @@ def test_other_type_in_the_last_file_fails(spark, tmp_dir):
     feed_df(spark).withColumn("landed_at", F.col("landed_at").cast("string")).coalesce(1).write.mode("append").parquet(tmp_dir + "/feed")
     with pytest.raises(SchemaMismatchError):
         scan_transactions(spark, tmp_dir + "/feed")
+
+
+def test_several_files_on_a_store_whose_footers_cannot_be_read_fail(spark, tmp_dir):
+    # Spark reads this store, PyArrow has no client for it.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.unchecked.link./in", f"file://{tmp_dir}")
+    feed_df(spark).coalesce(1).write.parquet(tmp_dir + "/feed")
+    assert scan_transactions(spark, "viewfs://unchecked/in/feed").count() == feed_df(spark).count()
+    feed_df(spark).drop("gender").coalesce(1).write.mode("append").parquet(tmp_dir + "/feed")
+    with pytest.raises(SchemaMismatchError, match="viewfs"):
+        scan_transactions(spark, "viewfs://unchecked/in/feed")

@@ -154,6 +154,24 @@ def test_live_master_stream_equals_its_batch_definition(spark, test_data_dir):
     assert multiset([tuple(r) for r in streamed.collect()]) == multiset([tuple(r) for r in batch.collect()])
 
 
+def test_chunks_hold_a_number_of_lines_however_far_apart_their_seqs(spark, tmp_dir):
+    # The same lines, numbered with very wide gaps; copies of a line keep one number.
+    far = lambda seq: seq * 10**15
+    wide = [(far(r[0]), *r[1:]) for r in feed_rows(TXN_ROWS + [TXN_ROWS[1]])]
+    source = write_sources(spark, f"{tmp_dir}/sources")
+    spark.createDataFrame(wide, S.TXN_FEED).write.mode("overwrite").parquet(f"{source}/txn_feed.parquet")
+    wh = streaming.stream_feed(spark, source, lines_per_chunk=5)
+    log = sorted((r.min_seq, r.max_seq, r.stored_lines) for r in wh.read(S.LOAD_LOG_TABLE).collect())
+    assert log == [(far(1), far(5), 5), (far(6), far(10), 5), (far(11), far(14), 4)]
+    reference = Warehouse(spark, f"{tmp_dir}/ref").create()
+    reference.load(inputs.classified(spark, source))
+    assert snapshot(wh) == snapshot(reference)
+
+
+def test_an_empty_feed_streams_in_no_chunk(spark):
+    assert streaming.chunk_starts(spark.createDataFrame([], S.TXN_FEED), 5) == []
+
+
 def test_stream_job_reads_a_feed_folder(spark, tmp_dir):
     source = write_sources(spark, f"{tmp_dir}/sources")
     streamed = streaming.stream_warehouse_load(spark, source)

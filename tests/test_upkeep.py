@@ -32,8 +32,7 @@ def batch(spark, source):
 
 @pytest.fixture(scope="module")
 def chunk(spark, source):
-    low, high = inputs.feed(spark, source).agg(F.min("seq"), F.max("seq")).first()
-    return (high - low) // 3 + 1
+    return inputs.feed(spark, source).select("seq").distinct().count() // 3 + 1
 
 
 @pytest.fixture(scope="module")
