@@ -51,7 +51,7 @@ def cast_transaction_keys(feed: DataFrame) -> DataFrame:
                       ids_ok.alias("ids_ok"), "quantity")
 
 
-def _master_rows(master: DataFrame) -> DataFrame:
+def master_rows(master: DataFrame) -> DataFrame:
     """Master rows with the product id read, price parsed and NULL ids as 0."""
     return master.select(
         parse_id("product_id").alias("product_id"),
@@ -67,7 +67,7 @@ def _master_rows(master: DataFrame) -> DataFrame:
 
 def master_first_per_product(master: DataFrame) -> DataFrame:
     """One master row per product id read: the row with the lowest master_seq."""
-    return first_by(_master_rows(master), ["product_id"], "master_seq", list(MASTER_VALUES))
+    return first_by(master_rows(master), ["product_id"], "master_seq", list(MASTER_VALUES))
 
 
 def _with_listing(master: DataFrame, changes: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def effective_master(master: DataFrame, changes: DataFrame) -> DataFrame:
     ``listed_at`` is NULL for a product first listed in the initial master,
     else the insert time of the change that listed it.
     """
-    rows = _master_rows(_with_listing(master, changes))
+    rows = master_rows(_with_listing(master, changes))
     out = first_by(rows, ["product_id"], "master_seq", [*MASTER_VALUES, "changed_at"])
     return out.withColumnRenamed("changed_at", "listed_at")
 
@@ -96,7 +96,7 @@ def master_as_of(master: DataFrame, changes: DataFrame) -> DataFrame:
     until the next such row (``valid_to``, NULL when none). The per-product
     window runs over master rows only, never over sales lines.
     """
-    rows = _master_rows(_with_listing(master, changes))
+    rows = master_rows(_with_listing(master, changes))
     ordered = Window.partitionBy("product_id").orderBy(
         F.col("changed_at").asc_nulls_first(), F.col("master_seq"))
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -120,7 +120,7 @@ def master_versions(master: DataFrame, changes: DataFrame) -> DataFrame:
     holds, the others for no time at all.
     """
     first = master_first_per_product(master).withColumn("changed_at", F.lit(None).cast("timestamp"))
-    rows = first.unionByName(_master_rows(changes).select(*first.columns))
+    rows = first.unionByName(master_rows(changes).select(*first.columns))
     following = Window.partitionBy("product_id").orderBy(F.col("changed_at").asc_nulls_first(), F.col("master_seq"))
     return rows.select("product_id", *MASTER_VALUES, F.col("changed_at").alias("valid_from"),
                        F.lead("changed_at").over(following).alias("valid_to"))

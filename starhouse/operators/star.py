@@ -152,11 +152,14 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
                         F.element_at(reasons, F.col("_reason_code").cast("int")).alias("reject_reason"))
 
 
-def fact_line_grain(classified: DataFrame) -> DataFrame:
-    """Line-grain fact: one row per distinct accepted line content, lowest seq."""
+def fact_line_grain(classified: DataFrame, landed: bool = False) -> DataFrame:
+    """Line-grain fact: one row per distinct accepted line content, lowest seq.
+
+    With ``landed``, ``landed_at`` tells when that line landed.
+    """
     first = first_by(accepted_lines(classified), list(LINE_COLUMNS), "seq",
                      ["seq", "order_id_num", "order_date_clean", "product_id_num",
-                      "customer_id_num", "supplier_id", "store_id", "sales"])
+                      "customer_id_num", "supplier_id", "store_id", "sales", *(["landed_at"] if landed else [])])
     return first.select(
         F.col("seq").alias("LineSeq"),
         F.col("order_id_num").alias("OrderID"),
@@ -166,6 +169,7 @@ def fact_line_grain(classified: DataFrame) -> DataFrame:
         F.col("supplier_id").alias("SupplierID"),
         F.col("store_id").alias("StoreID"),
         F.col("sales").alias("Sales"),
+        *(["landed_at"] if landed else []),
     )
 
 

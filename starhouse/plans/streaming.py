@@ -7,6 +7,9 @@ return one of its tables. ``incremental_extract`` takes one such slice.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from starhouse.plans import inputs
 from starhouse.plans.warehouse import fresh_warehouse
 from starhouse.session import new_work_dir
 from starhouse.sources.extract import extract_slice
+from starhouse.sources.readers import source_path
+from starhouse.streaming.awaiting import WaitingLines
 from starhouse.streaming.loader import landing_stream, start_warehouse_stream
 from starhouse.warehouse import Warehouse
 
@@ -45,6 +50,14 @@ def chunk_starts(feed: DataFrame, lines_per_chunk: int) -> list[int]:
     return sorted(r.seq for r in numbered.where((F.col("place") - 1) % lines_per_chunk == 0).select("seq").collect())
 
 
+def land_chunks(spark: SparkSession, feed: DataFrame, landing: str, lines_per_chunk: int) -> Iterator[None]:
+    """Extract ``feed`` into ``landing`` chunk by chunk, each when the caller has dealt with the one before."""
+    starts = chunk_starts(feed, lines_per_chunk)
+    for low, following in zip(starts, [*starts[1:], None]):
+        extract_slice(spark, feed, landing, low - 1, up_to=None if following is None else following - 1)
+        yield
+
+
 def stream_feed(spark: SparkSession, source_dir: str, lines_per_chunk: int = LINES_PER_CHUNK,
                 live_master: bool = False, **options) -> Warehouse:
     """Stream the feed table into a fresh warehouse, in seq order and in chunks of bounded size.
@@ -63,9 +76,7 @@ def stream_feed(spark: SparkSession, source_dir: str, lines_per_chunk: int = LIN
             return master_as_of(inputs.master(spark, source_dir), inputs.changes(spark, source_dir))
         return inputs.master_first(spark, source_dir)
 
-    starts = chunk_starts(feed, lines_per_chunk)
-    for low, following in zip(starts, [*starts[1:], None]):
-        extract_slice(spark, feed, landing, low - 1, up_to=None if following is None else following - 1)
+    for _ in land_chunks(spark, feed, landing, lines_per_chunk):
         start_warehouse_stream(landing_stream(spark, f"{landing}/slice_from_*"), wh, master, checkpoint,
                                as_of="landed_at" if live_master else None, **options).awaitTermination()
     return wh
@@ -118,7 +129,43 @@ def stream_sales_summary(spark: SparkSession, source_dir: str, lines_per_chunk:
     return sales_summary(stream_feed(spark, source_dir, lines_per_chunk, summarize=True))
 
 
+def stream_await_master(spark: SparkSession, source_dir: str, max_wait: dt.timedelta = dt.timedelta(days=30),
+                        lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Stream the feed and the master changes; settle the lines whose product was not listed when they landed."""
+    waiting, landing = WaitingLines(spark, new_work_dir(spark, "waiting-lines")), new_work_dir(spark, "landing")
+    for _ in land_chunks(spark, inputs.feed(spark, source_dir), landing, lines_per_chunk):
+        waiting.collect_lines(landing_stream(spark, f"{landing}/slice_from_*"), lambda: inputs.master_first(spark, source_dir)).awaitTermination()
+    inputs.changes(spark, source_dir)  # fails on another stored schema
+    changes = spark.readStream.schema(S.MASTER_CHANGES).parquet(f"{source_path(source_dir, 'master_changes')}*")
+    waiting.collect_listings(changes).awaitTermination()
+    return waiting.settle(max_wait)
+
+
 def batch_load_live_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact of a batch load in which each line meets the master in force when it landed."""
     return build_star(inputs.classified_live(spark, source_dir)).fact
 
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): each waiting line looks up its listing.
+STREAM_AWAIT_MASTER_SQL = "WITH " + inputs.CLASSIFIED_LINES_CTE_SQL + """,
+changed AS (
+    SELECT TRY_CAST(regexp_extract(product_id, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS product_id, master_seq, changed_at,
+           CASE WHEN instr(product_price, '$') > 0
+                 AND regexp_extract(split_part(product_price, '$', 1), '^\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*$', 1) <> ''
+                THEN TRY_CAST(regexp_extract(split_part(product_price, '$', 1), '^\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*$', 1) AS DOUBLE) END AS price
+    FROM master_changes WHERE regexp_extract(product_id, '^\\s*([+-]?[0-9]+)\\s*$', 1) <> ''
+),
+waiting AS (
+    SELECT seq, product_id_num, landed_at, quantity FROM classified c WHERE reject_reason = 'no_master'
+       AND NOT EXISTS (SELECT 1 FROM changed m WHERE m.product_id = c.product_id_num AND m.changed_at <= c.landed_at)
+),
+listed AS (
+    SELECT w.seq, m.*, row_number() OVER (PARTITION BY w.seq ORDER BY m.changed_at, m.master_seq) AS rn
+    FROM waiting w JOIN changed m ON m.product_id = w.product_id_num AND m.changed_at > w.landed_at AND m.changed_at <= w.landed_at + INTERVAL 720 HOUR
+)
+SELECT w.seq, w.product_id_num AS ProductID, w.landed_at,
+       CASE WHEN l.seq IS NULL THEN 'no_master' WHEN l.price IS NULL THEN 'bad_price' ELSE 'accepted' END AS outcome,
+       l.master_seq, l.changed_at AS listed_at, CAST(trunc(w.quantity * l.price) AS BIGINT) AS Sales
+FROM waiting w LEFT JOIN listed l ON l.seq = w.seq AND l.rn = 1
+"""
