@@ -1,18 +1,22 @@
 """Reply threads from quoted passages, with built-in column functions only.
 
-Messages quote others with ``>`` before each line, once per level. Quoted lines
-are normalised, hashed and joined to the message of the same conversation that
-first said them. A message replies to the one it quotes most at the first level.
+Messages quote others with ``>`` before each line, once per level. A passage is a
+sentence, however its lines were wrapped. Quoted passages are normalised, hashed
+and matched with the last earlier message of the conversation that said them
+itself. A message replies to the one it quotes most at the first level.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.llm.frames import saved
 from starhouse.operators.components import connected_components
 
 _MARKS = r"^(?:[ \t]*>)+"
+# Passages end at closing marks, also those of other scripts, and at empty lines.
+_ENDS = r"(?<=[.!?…。！？।؟۔])\s+|\n[ \t\r]*\n"
 
 
 def _level(line: Column) -> Column:
@@ -20,8 +24,15 @@ def _level(line: Column) -> Column:
     return F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))
 
 
-def _normal(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"\s+", " "))
+def _passages(lines: Column) -> Column:
+    """The passages of every level, normalised; ``lines`` are structs of level and text without marks."""
+    def of_level(level: Column) -> Column:
+        # Lines of other levels leave an empty one, so that no passage reaches over them.
+        text = F.array_join(F.transform(lines, lambda line: F.when(line["level"] == level, line["text"]).otherwise("")), "\n")
+        plain = F.transform(F.split(text, _ENDS), lambda p: F.trim(F.regexp_replace(F.lower(p), r"\s+", " ")))
+        return F.transform(F.filter(F.array_distinct(plain), lambda p: p != ""), lambda p: F.struct(
+            level.alias("level"), F.xxhash64(p).alias("passage"), F.length(p).alias("size")))
+    return F.flatten(F.transform(F.array_distinct(lines["level"]), of_level))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -29,7 +40,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. ``reply_to``
     is the turn a message answers, ``thread`` the turn its thread began with,
-    ``n_quoted`` its quoted lines with content and ``n_linked`` those found in
+    ``n_quoted`` its different quoted passages and ``n_linked`` those found in
     an earlier message, both over all levels; ``text`` has no quotes left.
     Answers always come after what they answer.
 
@@ -41,12 +52,12 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     own = F.filter(lines, lambda line: ~line.rlike(_MARKS))
-    said = F.transform(lines, lambda line: F.struct(_level(line).alias("level"), _normal(line).alias("line")))
-    spoken = messages.select("conv_id", "turn", F.inline(said)).where("line != '' and conv_id is not null and turn is not null")
-    spoken = spoken.select("conv_id", "turn", "level", F.xxhash64("line").alias("passage"), F.length("line").alias("size"))
-    first = spoken.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    quoted = spoken.where("level > 0").distinct().join(first, ["conv_id", "passage"], "left").withColumn(
-        "source", F.when(F.col("source") < F.col("turn"), F.col("source")))
+    said = F.transform(lines, lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, _MARKS, "").alias("text")))
+    placed = messages.where("conv_id is not null and turn is not null").select("conv_id", "turn", said.alias("lines"))
+    spoken = saved(placed.select("conv_id", "turn", F.inline(_passages(F.col("lines")))).distinct(), "passages")
+    # At the same turn quotes come first, so a message never quotes itself.
+    order = Window.partitionBy("conv_id", "passage").orderBy("turn", (F.col("level") == 0).cast("int")).rowsBetween(Window.unboundedPreceding, 0)
+    quoted = spoken.withColumn("source", F.last(F.when(F.col("level") == 0, F.col("turn")), ignorenulls=True).over(order)).where("level > 0")
     counts = quoted.groupBy("conv_id", "turn").agg(F.count("*").alias("n_quoted"), F.count("source").alias("n_linked"))
     direct = quoted.where("level = 1 and source is not null").groupBy("conv_id", "turn", "source").agg(F.sum("size").alias("size"))
     replies = direct.groupBy("conv_id", "turn").agg(F.max(F.struct("size", "source")).alias("best")).select(

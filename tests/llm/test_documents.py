@@ -101,6 +101,17 @@ def test_quality_counts_and_verdicts(spark):
         lines = [line for line in (text or "").split("\n") if WORD.search(line)]
         assert (rows[i].n_words, rows[i].word_chars, rows[i].n_dup_lines, rows[i].n_repeat_words) == (
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert rows[i].n_symbols == len(re.findall(r"[#*$%&|<>]", text or ""))
+        assert rows[i].base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
+def test_text_of_any_script_can_pass(spark):
+    # Made-up lines that end as sentences of their script do.
+    ends = {"क ख": "।", "ا ب": "؟", "ا ت": "۔", "ก ข": "", "山 水": "。", "Ա Բ": "։"}
+    texts = ["\n".join(" ".join(f"{letters}{i * k}" for i in range(9)) + letters[0] + end for k in range(1, 9)) for letters, end in ends.items()]
+    texts += ["\n".join("Datenschutzerklärung lesen." for _ in range(60)), "\n".join(" ".join(f"w{i * k}" for i in range(9)) for k in range(1, 9))]
+    found = quality.assess_quality(documents(spark, texts)).select("row.doc_id", "kept").collect()
+    assert [r.kept for r in sorted(found)] == [True] * len(ends) + [False] * 2
 
 
 def invented_language(rng, syllables, n):
@@ -197,6 +208,15 @@ def test_replies_follow_what_they_quote(spark):
         (2, 0, 0, None, "Hi", 1, 0)]
 
 
+def test_quotes_link_to_the_last_message_that_said_them(spark):
+    # Made-up chat turns: a sentence said twice, and one whose quote was wrapped anew.
+    rows = [(1, 0, "user", "Yes."), (1, 1, "bot", "Is this a question of some length?\nOr two?"), (1, 2, "user", "Yes."), (1, 3, "bot", "> Yes.\nGood."),
+            (1, 4, "user", "> Is this a question\n> of some length?\nIt is."), (1, 5, "bot", "> Yes.\n> > Or two?\nYes.")]
+    found = quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.turn: (r.reply_to, r.n_quoted, r.n_linked) for r in found} == {
+        0: (None, 0, 0), 1: (None, 0, 0), 2: (None, 0, 0), 3: (2, 1, 1), 4: (1, 1, 1), 5: (2, 2, 2)}
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
@@ -205,3 +225,4 @@ def test_empty_tables(spark):
     assert decontamination.find_contamination(documents(spark, ["a b"]), benchmark).first().n_hit == 0
     assert quality.assess_quality(none).count() == 0
     assert cross_entropy.score_documents(none, none).count() == 0
+    assert quotations.link_quotations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
