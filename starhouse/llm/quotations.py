@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.frames import saved
-from starhouse.operators.components import connected_components
 
 _MARKS = r"^(?:[ \t]*>)+"
 # Passages end at closing marks, also those of other scripts, and at empty lines.
@@ -35,6 +34,22 @@ def _passages(lines: Column) -> Column:
     return F.flatten(F.transform(F.array_distinct(lines["level"]), of_level))
 
 
+def _threads(replies: DataFrame) -> DataFrame:
+    """The first turn of the thread of every reply.
+
+    Each message points to what it answers. Pointers are replaced by those of
+    their targets, so they reach twice as far in each round, and only messages
+    that do not point to the beginning of their thread yet go on.
+    """
+    reached = replies.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(False).alias("done")).checkpoint()
+    while not reached.where("not done").isEmpty():
+        target = reached.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"), F.col("done").alias("last"))
+        moved = reached.where("not done").join(target, ["conv_id", "thread"], "left").select(
+            "conv_id", "turn", F.coalesce("further", "thread").alias("thread"), F.coalesce("last", F.lit(True)).alias("done"))
+        reached = reached.where("done").unionByName(moved).checkpoint()
+    return reached.drop("done")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Conversations in reply order: one row per message, sorted by ``conv_id``, ``thread`` and ``turn``.
 
@@ -63,13 +78,11 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     replies = direct.groupBy("conv_id", "turn").agg(F.max(F.struct("size", "source")).alias("best")).select(
         "conv_id", "turn", F.col("best.source").alias("reply_to"))
 
-    node = lambda turn: F.struct("conv_id", F.col(turn).alias("turn"))
-    threads = connected_components(replies.select(node("turn").alias("a"), node("reply_to").alias("b"))).select(
-        "node.conv_id", "node.turn", F.col("component.turn").alias("thread"))
+    replies = saved(replies, "replies")
     key = ["conv_id", "turn"]
     text = F.trim(F.array_join(own, "\n"), F.lit(" \t\r\n"))
     return messages.select(*key, "role", text.alias("text")).join(counts, key, "left").join(replies, key, "left").join(
-        threads, key, "left").select(
+        _threads(replies), key, "left").select(
         "conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", "reply_to", "role", "text",
         F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"), F.coalesce("n_linked", F.lit(0)).alias("n_linked"),
     ).orderBy("conv_id", "thread", "turn")

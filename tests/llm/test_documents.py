@@ -108,8 +108,8 @@ def test_quality_counts_and_verdicts(spark):
 def test_text_of_any_script_can_pass(spark):
     # Made-up lines that end as sentences of their script do.
     ends = {"क ख": "।", "ا ب": "؟", "ا ت": "۔", "ก ข": "", "山 水": "。", "Ա Բ": "։"}
-    texts = ["\n".join(" ".join(f"{letters}{i * k}" for i in range(9)) + letters[0] + end for k in range(1, 9)) for letters, end in ends.items()]
-    texts += ["\n".join("Datenschutzerklärung lesen." for _ in range(60)), "\n".join(" ".join(f"w{i * k}" for i in range(9)) for k in range(1, 9))]
+    texts = ["\n".join(" ".join(f"{letters[0]}{i}x{k}" for i in range(9)) + letters[2] + end for k in range(8)) for letters, end in ends.items()]
+    texts += ["\n".join("Datenschutzerklärung lesen." for _ in range(60)), "\n".join(" ".join(f"w{i}x{k}" for i in range(9)) for k in range(8))]
     found = quality.assess_quality(documents(spark, texts)).select("row.doc_id", "kept").collect()
     assert [r.kept for r in sorted(found)] == [True] * len(ends) + [False] * 2
 
@@ -215,6 +215,10 @@ def test_quotes_link_to_the_last_message_that_said_them(spark):
     found = quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert {r.turn: (r.reply_to, r.n_quoted, r.n_linked) for r in found} == {
         0: (None, 0, 0), 1: (None, 0, 0), 2: (None, 0, 0), 3: (2, 1, 1), 4: (1, 1, 1), 5: (2, 2, 2)}
+    # Each message answers the one before it.
+    chain = [(c, t, "user", f"> Part {t - 1}.\nPart {t}.") for c in (1, 2) for t in range(c * 20)]
+    found = quotations.link_quotations(spark.createDataFrame(chain, "conv_id long, turn long, role string, text string")).collect()
+    assert len(found) == 60 and {r.thread for r in found} == {0}
 
 
 def test_empty_tables(spark):
