@@ -16,7 +16,7 @@ from starhouse.operators import star
 from starhouse.operators.lines import accepted_lines, rejected_lines
 from starhouse.plans import inputs
 from starhouse.plans.streaming import LINES_PER_CHUNK, stream_feed
-from starhouse.plans.warehouse import REPORT_VIEWS_SQL, loaded_warehouse, refresh_store_snapshot, view_paths
+from starhouse.plans.warehouse import REPORT_VIEWS_SQL, VIEW_TABLES, loaded_warehouse, refresh_store_snapshot
 from starhouse.warehouse import KEY_SOURCES, Warehouse
 
 TABLES = (*S.DIMENSION_TABLES, S.FACT_TABLE, S.QUARANTINE_TABLE)
@@ -121,14 +121,15 @@ def withdraw_landed_lines(spark: SparkSession, source_dir: str,
 def store_reports(wh: Warehouse, database: str = "sales_dw") -> DataFrame:
     """Store the report views and the store snapshot in ``database``; report their rows and sales.
 
-    The views read the warehouse's files whenever they are queried, from any
-    session of the catalog. The snapshot stays as it is until stored again.
-    After a compaction or withdrawal the reports must be stored again.
+    The views read the catalog's tables whenever they are queried, from any
+    session, and so also follow later loads, compactions and withdrawals. The
+    snapshot stays as it is until stored again.
     """
     spark = wh.spark
     wh.register(database)
+    tables = {name: f"{database}.{table}" for name, table in VIEW_TABLES.items()}
     for name, sql in REPORT_VIEWS_SQL.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql.format(**view_paths(wh))}")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql.format(**tables)}")
     refresh_store_snapshot(wh)
     wh.register_table(database, S.SNAPSHOT_TABLE)
     kinds = [*((v, "view") for v in REPORT_VIEWS_SQL), (S.SNAPSHOT_TABLE, "table")]

@@ -37,20 +37,20 @@ DEFAULT_CUTOFF = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 REPORT_VIEWS_SQL = {
     "STOREANALYSIS_MV": """
         SELECT StoreID AS STORE_ID, ProductID AS PROD_ID, SUM(Sales) AS STORE_TOTAL
-        FROM parquet.`{fact}`
+        FROM {fact}
         GROUP BY StoreID, ProductID""",
     "SUPPLIER_PERFORMANCE_MV": """
         SELECT f.SupplierID, t.Month, SUM(f.Sales) AS TotalSales
-        FROM parquet.`{fact}` f JOIN parquet.`{time}` t ON f.OrderDate = t.Date_
+        FROM {fact} f JOIN {time} t ON f.OrderDate = t.Date_
         GROUP BY f.SupplierID, t.Month, t.Year""",
     "CUSTOMER_STORE_SALES_MV": """
         SELECT StoreID, StoreName, CustomerName, Month, TotalSales FROM (
             SELECT f.StoreID, s.StoreName, f.CustomerID, c.CustomerName,
                    month(f.OrderDate) AS Month, year(f.OrderDate) AS Year,
                    SUM(f.Sales) AS TotalSales
-            FROM parquet.`{fact}` f
-            JOIN parquet.`{store}` s ON f.StoreID = s.StoreID
-            JOIN parquet.`{customer}` c ON f.CustomerID = c.CustomerID
+            FROM {fact} f
+            JOIN {store} s ON f.StoreID = s.StoreID
+            JOIN {customer} c ON f.CustomerID = c.CustomerID
             GROUP BY f.StoreID, s.StoreName, f.CustomerID, c.CustomerName,
                      month(f.OrderDate), year(f.OrderDate))
         ORDER BY StoreID, CustomerID, Month, Year""",
@@ -165,15 +165,13 @@ def reprocess_no_master_rejects(spark: SparkSession, source_dir: str) -> DataFra
     return retry_no_master(wh, inputs.effective(spark, source_dir))
 
 
-def view_paths(wh: Warehouse) -> dict[str, str]:
-    """The folders that ``REPORT_VIEWS_SQL`` reads."""
-    return {"fact": wh.path(S.FACT_TABLE), "time": wh.path("TIME_DIM"),
-            "store": wh.path("STORE_DIM"), "customer": wh.path("CUSTOMER_DIM")}
+# The tables that the report views read, by their place in the SQL.
+VIEW_TABLES = {"fact": S.FACT_TABLE, "time": "TIME_DIM", "store": "STORE_DIM", "customer": "CUSTOMER_DIM"}
 
 
 def register_report_views(wh: Warehouse) -> list[str]:
     """Register the three report views over ``wh``; they recompute on every read."""
-    paths = view_paths(wh)
+    paths = {name: f"parquet.`{wh.path(table)}`" for name, table in VIEW_TABLES.items()}
     for name, sql in REPORT_VIEWS_SQL.items():
         wh.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql.format(**paths)}")
     return list(REPORT_VIEWS_SQL)

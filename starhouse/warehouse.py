@@ -45,6 +45,9 @@ LOADED_TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
 }
 
 
+_DATABASES = "name string"  # catalog databases that name tables of a warehouse
+
+
 @dataclass(frozen=True)
 class Append:
     """Outcome of one insert-if-absent write."""
@@ -245,18 +248,32 @@ class Warehouse:
         name = f"{database}.{table}"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{self.path(table)}'")
+        self.spark.createDataFrame([(database,)], _DATABASES).write.mode("append").parquet(f"{self.root}/_databases")
         return name
 
+    def _repoint(self, table: str, path: str) -> None:
+        """Let the catalog tables that read this warehouse's ``table`` read its new version."""
+        if not path_exists(self.spark, f"{self.root}/_databases"):
+            return
+        for database, in self.spark.read.schema(_DATABASES).parquet(f"{self.root}/_databases").distinct().collect():
+            name = f"{database}.{table}"
+            if self.spark.catalog.tableExists(name):
+                location = self.spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+                # The name may have gone to another warehouse since.
+                if f"{self.root.split(':')[-1].lstrip('/')}/" in location:
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+
     # ------------------------------------------------------------ rewrites
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table's content with ``rows``, which may be computed from it.
 
         The rows go to a new version folder, which readers use from the moment
         Spark has committed it. A stop before that leaves the old version in
-        force, and results already read from it stay readable.
+        force, and results already read from it stay readable. Catalog tables follow.
         """
         target = self._version(table, self._current_version(table) + 1)
         rows.select(*self.schema_of(table).fieldNames()).write.mode("overwrite").parquet(target)
+        self._repoint(table, target)
 
     def compact(self, table: str, file_bytes: int = 256 << 20) -> tuple[int, int]:
         """Rewrite a table into files of about ``file_bytes``; return its file counts before and after.

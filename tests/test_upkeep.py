@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse import schema as S
+from starhouse.operators import reports
 from starhouse.operators.reports import monthly_summary
 from starhouse.plans import inputs, streaming, upkeep, warehouse
 from starhouse.sources.readers import SchemaMismatchError, scan_transactions
@@ -107,6 +108,14 @@ def test_withdrawal_equals_a_load_without_the_lines(spark, source, tmp_dir):
     assert all(r.rows_removed == r.rows_changed == 0 for r in again)
 
 
+def test_report_views_hold_the_rows_of_their_reports(spark, batch):
+    warehouse.register_report_views(batch)
+    star = batch.star()
+    assert rows(spark.table("SUPPLIER_PERFORMANCE_MV")) == rows(reports.supplier_monthly_performance(star))
+    assert rows(spark.table("CUSTOMER_STORE_SALES_MV")) == rows(reports.customer_store_monthly_sales(star).select(
+        "StoreID", "StoreName", "CustomerName", "Month", "TotalSales"))
+
+
 def test_stored_reports_are_read_by_other_sessions(spark, batch):
     report = upkeep.store_reports(batch, "reports_test").collect()
     total = batch.read(S.FACT_TABLE).agg(F.sum("Sales")).first()[0]
@@ -116,6 +125,19 @@ def test_stored_reports_are_read_by_other_sessions(spark, batch):
         assert other.table(f"reports_test.{r.object_name}").count() == r.row_count
 
 
+def test_stored_reports_follow_new_table_versions(spark, source, tmp_dir):
+    lines, early = inputs.classified(spark, source), F.col("seq") % 2 == 0
+    wh = upkeep.Warehouse(spark, f"{tmp_dir}/wh")
+    for part in (early & (F.col("seq") % 3 == 0), early & (F.col("seq") % 3 != 0)):
+        wh.load(lines.where(part), count=False)
+    upkeep.store_reports(wh, "followed")
+    assert wh.compact(S.FACT_TABLE)[0] > 1
+    wh.load(lines.where(~early), count=False)
+    spark.catalog.refreshTable(f"followed.{S.FACT_TABLE}")
+    total = wh.read(S.FACT_TABLE).agg(F.sum("Sales")).first()[0]
+    assert spark.table("followed.STOREANALYSIS_MV").agg(F.sum("STORE_TOTAL")).first()[0] == total
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_versioned_fact_matches_reference_sql(spark, test_data_dir, scale):
     folder = f"{test_data_dir}/{scale}"
