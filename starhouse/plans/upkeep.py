@@ -80,7 +80,9 @@ def withdraw_lines(wh: Warehouse, classified: DataFrame, withdrawn: Column) -> D
     """Take the lines for which ``withdrawn`` holds out of ``wh``; report the changes per table.
 
     ``classified`` holds all lines the warehouse was loaded from. Only keys
-    that a withdrawn line carries are derived anew, from the lines that remain.
+    that a withdrawn line carries are derived anew, from the lines that remain,
+    and compared with what is stored; a table in which none of them changes is
+    not written again.
     The fact is replaced before the dimensions, and what it then refers to is
     stored already, so no fact row is ever without its members. Withdrawing
     the same lines again changes nothing.
@@ -97,12 +99,13 @@ def withdraw_lines(wh: Warehouse, classified: DataFrame, withdrawn: Column) -> D
                 lines, source, build = accepted_lines(classified), F.struct(F.col(KEY_SOURCES[table]).alias(keys[0])), BUILDERS[table]
             lines = lines.withColumn("_key", source)
             touched = lines.where("_withdrawn").select("_key").distinct()
-            remaining = build(lines.where("not _withdrawn").join(touched, "_key", "left_semi"))
-            untouched = before.withColumn("_key", F.struct(*keys)).join(touched, "_key", "left_anti").drop("_key")
-            after = untouched.unionByName(remaining.select(*before.columns))
-            wh.replace(table, after.sortWithinPartitions(*keys))
-            change = table_difference(before, wh.read(table), keys).first()
-            report.append((table, change.only_first, change.changed, change.changed + change.same + change.only_second))
+            remaining = build(lines.where("not _withdrawn").join(touched, "_key", "left_semi")).select(*before.columns)
+            stored = before.withColumn("_key", F.struct(*keys))
+            change = table_difference(stored.join(touched, "_key", "left_semi").drop("_key"), remaining, keys).first()
+            if change.only_first or change.only_second or change.changed:
+                untouched = stored.join(touched, "_key", "left_anti").drop("_key")
+                wh.replace(table, untouched.unionByName(remaining).sortWithinPartitions(*keys))
+            report.append((table, change.only_first, change.changed, wh.count(table)))
     finally:
         classified.unpersist()
     return wh.spark.createDataFrame(report, "table_name string, rows_removed long, rows_changed long, rows_stored long")

@@ -23,6 +23,7 @@ import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starhouse import schema as S
-from starhouse.operators.lines import accepted_lines
+from starhouse.operators.lines import accepted_lines, rejected_lines
 from starhouse.operators.reports import monthly_summary
 from starhouse.operators.star import Star, build_star, quarantine_rows, sold_master_rows
 from starhouse.session import path_exists, stored_files
@@ -84,6 +85,18 @@ def load_stats(classified: DataFrame) -> dict:
     return row
 
 
+def reject_ranges(classified: DataFrame) -> list[tuple]:
+    """Lowest and highest order id of the rejected lines, as text, for each kind of id.
+
+    Numbers of one length are a kind, so that ids of a few odd lines do not
+    widen the ranges of the others. Lines without an order id give (None, None).
+    """
+    number = F.col("order_id").rlike("^[0-9]{1,20}$")
+    kind = F.when(F.col("order_id").isNull(), -1).when(number, F.length("order_id")).otherwise(0)
+    found = rejected_lines(classified).groupBy(kind).agg(F.min("order_id").alias("low"), F.max("order_id").alias("high"))
+    return [(r.low, r.high) for r in found.collect()]
+
+
 class Warehouse:
     """The star, the quarantine and the snapshot table under one root folder."""
 
@@ -130,12 +143,13 @@ class Warehouse:
         return self.read(table).count()
 
     # ------------------------------------------------------------ loading
-    def absent_rows(self, table: str, rows: DataFrame, bounds: tuple | None = None) -> DataFrame:
+    def absent_rows(self, table: str, rows: DataFrame, bounds: tuple | list[tuple] | None = None) -> DataFrame:
         """Rows of ``rows`` whose key is not stored in ``table`` yet.
 
         ``bounds`` (lowest, highest) of a single-column key restricts the
         stored keys read to that range; the filter reaches the Parquet scan,
-        so row groups outside the batch's key range are skipped.
+        so row groups outside the batch's key range are skipped. For the
+        quarantine it holds the ranges of ``reject_ranges``.
         """
         schema, keys = LOADED_TABLES[table]
         stored = self.read(table)
@@ -143,6 +157,10 @@ class Warehouse:
         if table == S.QUARANTINE_TABLE:
             # Keyed on seven nullable columns: compare as one struct, where
             # NULL fields are equal.
+            if bounds is not None:
+                order = F.col(keys[0])
+                near = [order.isNull() if low is None else order.between(F.lit(low), F.lit(high)) for low, high in bounds]
+                stored = stored.where(reduce(lambda a, b: a | b, near, F.lit(False)))
             stored_keys = stored.select(F.struct(*keys).alias("_key"))
             return rows.join(stored_keys, F.struct(*[rows[k] for k in keys]) == stored_keys["_key"],
                              "left_anti")
@@ -152,7 +170,7 @@ class Warehouse:
         return rows.join(stored_keys, list(keys), "left_anti")
 
     def append_absent(self, table: str, rows: DataFrame, keep: bool = False, count: bool = True,
-                      bounds: tuple | None = None) -> Append:
+                      bounds: tuple | list[tuple] | None = None) -> Append:
         """Append rows with new keys.
 
         With ``keep`` the appended rows are first frozen by a reliable
@@ -214,7 +232,8 @@ class Warehouse:
                                                       bounds.get(S.FACT_TABLE))
             if quarantine:
                 result[S.QUARANTINE_TABLE] = self.append_absent(
-                    S.QUARANTINE_TABLE, quarantine_rows(classified), S.QUARANTINE_TABLE in keep, count)
+                    S.QUARANTINE_TABLE, quarantine_rows(classified), S.QUARANTINE_TABLE in keep, count,
+                    reject_ranges(classified))
             self._log(load_id, stats)
             return result
         finally:

@@ -114,7 +114,7 @@ def test_integrity_and_audits(spark, loaded):
                        "fk_fact_store", "fk_fact_supplier"]}
     assert rows(audit.replayed_rows(feed)) == [(2, 2)]
     assert rows(audit.redelivered_rows(feed)) == [(14, 1)]
-    assert rows(audit.customer_name_conflicts(classified, star.customer)) == [(10, "Ada", 2)]
+    assert rows(audit.customer_name_conflicts(classified)) == [(10, "Ada", 2)]
     assert rows(audit.supplier_name_conflicts(master_first)) == [(2, 2, "Voltix")]
     assert rows(audit.master_duplicate_products(master)) == [(101, 2, 1)]
     assert rows(audit.master_price_rejects(master, master_first)) == [(6, "105", "$20", True)]

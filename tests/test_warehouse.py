@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from starhouse import schema as S
 from starhouse.operators import reports
+from starhouse.operators.cleanse import master_first_per_product
 from starhouse.operators.integrity import check_integrity
 from starhouse.operators.lines import accepted_lines, classify_lines
 from starhouse.operators.star import build_star, dim_customer, quarantine_rows
 from starhouse.plans import inputs
 from starhouse.plans import warehouse as W
-from starhouse.warehouse import Warehouse
+from starhouse.warehouse import Warehouse, reject_ranges
 from tests.compare import data_dir, multiset
+from tests.fixture_tables import feed_df, master_df
 
 ALL_TABLES = (*S.DIMENSION_TABLES, S.FACT_TABLE, S.QUARANTINE_TABLE)
 
@@ -174,3 +176,17 @@ def test_reprocess_leaves_no_loadable_line_in_quarantine(spark, source):
     # Reasons in the quarantine now match a retry against the current master.
     moved = still.join(q.select("seq", F.col("reject_reason").alias("stored")), "seq")
     assert moved.where(F.col("stored") != F.col("reject_reason")).count() == 0
+
+
+def test_quarantine_lookups_read_the_ranges_of_the_rejected_order_ids(spark, tmp_dir):
+    # Made-up rejected lines: ids of several lengths, an unreadable one and none at all.
+    bad = [(seq, order, "no date", "101", "10", "Ada", "Female", 1)
+           for seq, order in enumerate(["7", "15", "19", "150", "x9", "é", None], start=1)]
+    lines = classify_lines(feed_df(spark, bad), master_first_per_product(master_df(spark)))
+    assert sorted(reject_ranges(lines), key=str) == [("15", "19"), ("150", "150"), ("7", "7"), ("x9", "é"), (None, None)]
+    wh = Warehouse(spark, tmp_dir).create()
+    assert wh.load(lines)[S.QUARANTINE_TABLE].written == len(bad)
+    assert wh.load(lines)[S.QUARANTINE_TABLE].written == 0
+    fewer = lines.where("order_id IN ('15', '150')")
+    assert wh.load(fewer)[S.QUARANTINE_TABLE].written == 0
+    assert reject_ranges(lines.where("false")) == []
