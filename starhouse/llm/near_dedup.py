@@ -3,16 +3,21 @@
 A document is its set of distinct word shingles. Documents with equal sets
 form one class, which goes on as a single representative.
 
-1. Each set gets MinHash samples. Bands of samples bring together sets that
-   are likely to be similar; a bucket only links its members to its least one,
-   so a bucket of any size gives one row per member.
-2. Families, the connected parts of those links, are compared in blocks of
-   bounded size. An odd sketch folds the samples of a set into a bitmap of
-   parities; the number of ones in the XOR of two sketches tells how many
-   samples differ, which rules out most pairs. The others are confirmed on
-   their full sets, unless already connected. A block returns only the links
-   that connect its members.
-3. Confirmed links make the final groups.
+1. Each set gets MinHash samples. Sets with an equal band of samples share a
+   bucket and are likely to be similar.
+2. Every set is compared with the least set that it shares a bucket with, its
+   hub, and with some others of that hub. This settles most of a large group
+   of near copies while moving each text about once.
+3. Only buckets whose sets are not all connected yet go on. An odd sketch folds
+   the samples of a set into a bitmap of parities; the number of ones in the
+   XOR of two sketches tells how many samples differ. Sketches alone show which
+   sets may have a partner that they are not connected with.
+4. The texts of those are compared, bucket by bucket, on their full sets. So a
+   text moves at most once per band and block of its bucket, however large the
+   group is that its near copies form.
+
+Groups and buckets of any size are compared in blocks of bounded size, and a
+block returns only links that connect something new.
 """
 
 from __future__ import annotations
@@ -94,21 +99,50 @@ def _signatures(size: int, rows: int):
     return run
 
 
-def _confirm(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Arrow function on one block, or pair of blocks, of a family: links that connect its members."""
+def _likely(table: pa.Table, sizes: np.ndarray, percent: int) -> Callable[[int], np.ndarray]:
+    """Function of i: which sets before the i-th may be linked with it, by sketch and size, and are not connected with it."""
     share = percent / 100
     differing = SAMPLES * (1 - share) + 6 * math.sqrt(SAMPLES * share * (1 - share))
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(sizes), -1)
+    component, block = table["component"].to_numpy(), table["block"].to_numpy()
+    across = len(block) > 0 and block.min() != block.max()
+
+    def before(i: int) -> np.ndarray:
+        open_pair = component[:i] != component[i]
+        if across:  # pairs inside one block are compared elsewhere
+            open_pair &= block[:i] != block[i]
+        at = np.flatnonzero(open_pair)
+        at = at[np.minimum(sizes[at], sizes[i]) * 100 >= np.maximum(sizes[at], sizes[i]) * percent]
+        apart = np.bitwise_count(sketches[at] ^ sketches[i]).sum(1, dtype=np.int64)
+        near = apart <= 2 * differing
+        return at[near][np.argsort(apart[near], kind="stable")]
+    return before
+
+
+def _unsettled(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Arrow function on one block, or pair of blocks, of a bucket: sets that may have a partner they are not connected with."""
+    def run(table: pa.Table) -> pa.Table:
+        before = _likely(table, table["n_shingles"].to_numpy(), percent)
+        found = np.zeros(table.num_rows, bool)
+        for i in range(1, table.num_rows):
+            partners = before(i)
+            found[partners] = True
+            found[i] |= len(partners) > 0
+        return table.select(["band", "id"]).filter(pa.array(found))
+    return run
+
 
+def _confirm(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Arrow function on one block, or pair of blocks, of texts: links that connect what is not connected yet."""
     def run(table: pa.Table) -> pa.Table:
-        ids, block = table["id"].to_pylist(), table["block"].to_numpy()
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        ids = table["id"].to_pylist()
         sets: list[set] = []
         data, offsets = utf8(table["text"])
         for a, b in pieces(offsets, 1 << 20):
             sets += [set(s.tolist()) for s in shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size)]
-        sizes = np.array([len(s) for s in sets])
-        across = block.min() != block.max()
-        root, links = list(range(len(ids))), []
+        before = _likely(table, np.array([len(s) for s in sets]), percent)
+        first: dict[int, int] = {}
+        root, links = [first.setdefault(c, i) for i, c in enumerate(table["component"].to_pylist())], []
 
         def find(i: int) -> int:
             while root[i] != i:
@@ -117,12 +151,7 @@ def _confirm(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
             return i
 
         for i in range(1, len(ids)):
-            apart = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(1, dtype=np.int64)
-            close = (apart <= 2 * differing) & (np.minimum(sizes[:i], sizes[i]) * 100 >= np.maximum(sizes[:i], sizes[i]) * percent)
-            if across:
-                close &= block[:i] != block[i]
-            near = np.flatnonzero(close)
-            for j in near[np.argsort(apart[near])].tolist():
+            for j in before(i).tolist():
                 if find(i) != find(j):
                     both = len(sets[i] & sets[j])
                     if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
@@ -159,18 +188,41 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5,
 
     banded = one.select("id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    families = connected_components(banded.join(buckets, "band").where("id > least").select("id", "least").distinct())
+    shared = saved(banded.join(buckets.drop("most"), "band"), "buckets")
+    sets = one.select("id", "n_shingles", "sketch")
+    texts = packed.select("id", "text")
+
+    def in_blocks(rows: DataFrame, group: str) -> DataFrame:
+        """``rows`` of groups with several sets, and the number of blocks that keeps each within bounds."""
+        blocks = F.ceil(F.greatest(F.count("*") / block_docs, F.sum("n_shingles") / block_shingles)).cast("int")
+        return rows.join(rows.groupBy(group).agg(blocks.alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n"), group)
+
+    def all_blocks(rows: DataFrame, compare: Callable, schema: str) -> DataFrame:
+        """Every block of a bucket meets itself and every other one."""
+        return rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).groupBy(
+            "band", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).applyInArrow(compare, schema)
 
-    members = one.join(families.withColumnRenamed("node", "id"), "id").select("id", *name, "component", "sketch")
-    blocks = F.ceil(F.greatest(F.count("*") / block_docs, F.sum("n_shingles") / block_shingles)).cast("int")
-    members = members.join(members.groupBy("component").agg(blocks.alias("blocks")), "component")
     block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    # Each block meets itself and every other block of its family.
-    texts = packed.select("id", "text").join(members, "id").withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    links = texts.groupBy("component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).applyInArrow(
-        _confirm(shingle, percent), "a bigint, b bigint")
-    groups = connected_components(links).withColumnRenamed("node", "member")
+    confirm, link = _confirm(shingle, percent), "a bigint, b bigint"
+
+    # The hub itself goes to every block of its group.
+    hubs = shared.groupBy("id").agg(F.min("least").alias("hub"))
+    around = in_blocks(hubs.unionByName(hubs.select(F.col("hub").alias("id"), "hub")).distinct().join(sets, "id"), "hub")
+    own = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
+    near_hubs = texts.join(around, "id").withColumn("component", F.col("id")).withColumn("block", F.explode(own))
+    settled = connected_components(near_hubs.groupBy("hub", "block").applyInArrow(confirm, link))
+
+    placed = shared.join(settled.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component"))
+    # Of buckets with the same sets, one is enough.
+    still_open = placed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.min("id").alias("least"),
+        F.bit_xor(F.xxhash64("id")).alias("content")).where("low < high").groupBy("n", "least", "content").agg(F.min("band").alias("band"))
+    rest = placed.join(still_open.select("band"), "band").join(sets, "id")
+    unsettled = all_blocks(in_blocks(rest, "band"), _unsettled(percent), "band bigint, id bigint").distinct()
+    chosen = in_blocks(rest.join(saved(unsettled, "unsettled"), ["band", "id"]), "band")
+    links = all_blocks(texts.join(chosen, "id"), confirm, link)
+    groups = connected_components(links.unionAll(settled)).withColumnRenamed("node", "member")
     found = signed.join(classes, name, "left").join(groups, "member", "left")
     lowest = F.coalesce("component", "member", "id")
     return found.select("row", "n_shingles", F.nullif(lowest, F.lit(NO_ID)).alias("component_id"), (F.col("id") == lowest).alias("kept"))

@@ -53,6 +53,19 @@ def test_near_duplicate_groups_match_all_pairs(spark, block_docs):
     assert [tuple(r) for r in rows] == [(i, len(sets[i]), find(i), find(i) == i) for i in range(len(texts))]
 
 
+@pytest.mark.parametrize("block_docs", [1000, 7])
+def test_a_long_chain_of_near_copies_is_one_group(spark, block_docs):
+    # Made-up texts: each changes one more word of the one before, so only neighbours are alike.
+    rng = random.Random(5)
+    words, texts = random_words(rng, 150), []
+    for i in range(120):
+        words[i * 37 % 150] = f"new{i}"
+        texts.append(" ".join(words))
+    rng.shuffle(texts)
+    found = near_dedup.find_near_duplicates(documents(spark, texts), block_docs=block_docs)
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_contamination_matches_a_window_search(spark):
     rng = random.Random(4)
     items = [(1, "Alpha beta, gamma"), (2, " ".join(random_words(rng, 40))), (10, " ".join(random_words(rng, 10))), (3, None), (4, "?!"), (None, "lone item")]
