@@ -187,17 +187,24 @@ def monthly_summary(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Orders"), F.sum("Sales").alias("TotalSales"))
 
 
-def products_bought_together(accepted: DataFrame) -> DataFrame:
+def products_bought_together(accepted: DataFrame, block: int = 1000) -> DataFrame:
     """Pairs of products that some order holds, with the orders of both and of each.
 
     Every order counts once per product, however often a line was delivered.
     The output has one row per pair that occurs, so an order of n products adds
-    up to n * (n - 1) / 2.
+    up to n * (n - 1) / 2. Orders of one product stay out of the pairing. The
+    products of a large order are dealt into blocks of about ``block``, and
+    each two blocks meet under a key of their own, so no task gets all its pairs.
     """
-    baskets = accepted.select("order_id_num", "product_id_num").distinct()
-    first = baskets.withColumnRenamed("product_id_num", "ProductA")
-    second = baskets.withColumnRenamed("product_id_num", "ProductB")
-    pairs = first.join(second, "order_id_num").where("ProductA < ProductB").groupBy("ProductA", "ProductB").agg(
+    # Read five times below: keep the two numbers per line instead of reading the feed again.
+    baskets = accepted.select("order_id_num", "product_id_num").distinct().checkpoint()
+    sizes = baskets.groupBy("order_id_num").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"),
+                                                F.count(F.lit(1)).alias("products")).where("products > 1")
+    dealt = baskets.join(sizes, "order_id_num").withColumn("own", F.pmod(F.xxhash64("product_id_num"), "blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    first = dealt.select("order_id_num", F.col("product_id_num").alias("ProductA"), F.col("own").alias("a"), every.alias("b"))
+    second = dealt.select("order_id_num", F.col("product_id_num").alias("ProductB"), F.col("own").alias("b"), every.alias("a"))
+    pairs = first.join(second, ["order_id_num", "a", "b"]).where("ProductA < ProductB").groupBy("ProductA", "ProductB").agg(
         F.count(F.lit(1)).alias("orders_together"))
     orders = baskets.groupBy("product_id_num").agg(F.count(F.lit(1)).alias("orders"))
     return pairs.join(orders.toDF("ProductA", "orders_a"), "ProductA").join(

@@ -176,15 +176,16 @@ def fact_line_grain(classified: DataFrame, landed: bool = False) -> DataFrame:
 def lost_order_lines(classified: DataFrame) -> DataFrame:
     """Accepted lines the order-grain fact drops, as redeliveries or later lines.
 
-    The chosen line per order comes from a pre-combined aggregation; joining
-    it back to the accepted lines is an equi-join on the order id that
-    adaptive execution splits if one order is very large.
+    Lines are compared by a 64-bit hash of their source columns, so the chosen
+    line per order comes from a hash aggregation of numbers. Both sides of the
+    join read the same exchange of distinct lines, and adaptive execution
+    splits the join if one order is very large.
     """
-    acc = accepted_lines(classified).select(
-        "seq", "order_id_num", "product_id_num", "sales", line_key(accepted_lines(classified)).alias("_line"))
-    acc = acc.distinct()
-    chosen = first_by(acc, ["order_id_num"], "seq", ["seq", "_line"]).select(
-        "order_id_num", F.col("seq").alias("_chosen_seq"), F.col("_line").alias("_chosen_line"))
+    line = F.xxhash64(*LINE_COLUMNS, *[F.col(c).isNull() for c in LINE_COLUMNS])
+    acc = accepted_lines(classified).where("seq IS NOT NULL AND order_id_num IS NOT NULL").select(
+        "seq", "order_id_num", "product_id_num", "sales", line.alias("_line")).distinct()
+    chosen = acc.groupBy("order_id_num").agg(
+        F.min("seq").alias("_chosen_seq"), F.min_by("_line", "seq").alias("_chosen_line"))
     lost = acc.join(chosen, "order_id_num").where(F.col("seq") != F.col("_chosen_seq"))
     return lost.select(
         "seq",

@@ -140,22 +140,17 @@ def retry_no_master(wh: Warehouse, master: DataFrame, max_year: int = S.DEFAULT_
 
     Lines that now match and have a readable price load by insert-if-absent
     and leave the quarantine; the rest keep their row with the reason found
-    now. Returns the fact rows appended.
+    now. Returns the fact rows appended. The quarantine is copied without a
+    shuffle, and only if some line's reason has changed.
     """
     quarantine = wh.read(S.QUARANTINE_TABLE)
-    retried = classify_lines(
-        quarantine.where(F.col("reject_reason") == "no_master").drop("reject_reason"), master, max_year)
+    waiting = F.col("reject_reason") == "no_master"
+    retried = classify_lines(quarantine.where(waiting).drop("reject_reason"), master, max_year)
     retried = retried.checkpoint(eager=True)
     appended = wh.load(retried, keep=(S.FACT_TABLE,), quarantine=False, count=False)[S.FACT_TABLE].rows
-    outcome = retried.select("seq", F.col("reject_reason").alias("_retry_reason"),
-                             F.lit(True).alias("_retried"))
-    joined = quarantine.join(outcome, "seq", "left")
-    now_accepted = F.coalesce(F.col("_retried") & F.col("_retry_reason").isNull(), F.lit(False))
-    updated = (joined.where(~now_accepted)
-               .withColumn("reject_reason", F.when(F.col("_retried"), F.col("_retry_reason"))
-                           .otherwise(F.col("reject_reason")))
-               .drop("_retry_reason", "_retried"))
-    wh.replace(S.QUARANTINE_TABLE, updated)
+    if not retried.where(~waiting | F.col("reject_reason").isNull()).isEmpty():
+        still_rejected = retried.where(F.col("reject_reason").isNotNull()).select(*quarantine.columns)
+        wh.replace(S.QUARANTINE_TABLE, quarantine.where(~waiting).unionByName(still_rejected))
     return appended
 
 

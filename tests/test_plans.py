@@ -54,3 +54,25 @@ def test_stored_key_range_reaches_scan(spark, source, tmp_dir):
     bounds = load_stats(classified)["bounds"][S.FACT_TABLE]
     plan = plan_text(wh.absent_rows(S.FACT_TABLE, build_star(classified).fact, bounds))
     assert f"GreaterThanOrEqual(OrderID,{bounds[0]})" in plan and f"LessThanOrEqual(OrderID,{bounds[1]})" in plan
+
+
+def test_pairs_of_large_orders_are_found_block_by_block(spark):
+    from collections import Counter
+    from itertools import combinations
+
+    from starhouse.operators.reports import products_bought_together
+    baskets = {1: range(25), 2: range(10, 18), 3: [4], 4: []}
+    lines = [(order, product) for order, products in baskets.items() for product in products for _ in range(2)]
+    accepted = spark.createDataFrame(lines, "order_id_num long, product_id_num long")
+    orders = Counter(p for products in baskets.values() for p in products)
+    together = Counter(pair for products in baskets.values() for pair in combinations(products, 2))
+    expected = sorted((a, b, n, orders[a], orders[b]) for (a, b), n in together.items())
+    for block in (4, 1000):
+        assert sorted(tuple(r) for r in products_bought_together(accepted, block).collect()) == expected
+
+
+def test_lost_order_lines_read_the_feed_once(spark, test_data_dir):
+    plan = star.lost_order_lines(spark, f"{test_data_dir}/sf0.001")
+    plan.collect()
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in text.split("Initial Plan")[0]
