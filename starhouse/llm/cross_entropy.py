@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.frames import NO_ID, batches_for, pack
+from starhouse.llm.frames import NO_ID, batches_for, dealt, pack
 from starhouse.llm.hashing import NOT_ALPHANUMERIC, WHITE_SPACE, pair, pieces, utf8, words
 
 # Share of the finer estimate at each level: pairs over words, words of one side over words of both.
@@ -29,7 +29,8 @@ FINER = 0.8
 _END = np.uint64(0x5851F42D4C957F2D)  # stands before the first and after the last word of a text
 _WORD = np.uint64(1)  # lowest bit of a word's hash; that of a pair has it clear
 _SENT = "batch int, bucket int, size int, gram binary, target binary, background binary"
-_TOTALS = "batch int, bucket int, size int, target binary, background binary, vocabulary bigint, n_target bigint, n_background bigint"
+_TOTALS = "batch int, bucket int, size int, target binary, background binary"
+_SUMS = "vocabulary bigint, n_target bigint, n_background bigint"
 
 
 def _standing_alone() -> np.ndarray:
@@ -102,15 +103,16 @@ class _Batch:
         self.word, self.pair = found[:len(word)], found[len(word):]
 
     def send(self, batch: int, buckets: int) -> pa.Table:
-        """One row for every bucket; buckets own equal slices of the range of hashes."""
+        """One row for every bucket that gets something; buckets own equal slices of the range of hashes."""
         step = (1 << 64) // buckets + 1
         inner = np.searchsorted(self.grams, np.array([i * step for i in range(1, buckets)], np.uint64))
         edges = np.concatenate(([0], inner, [len(self.grams)]))
+        used = np.flatnonzero(np.diff(edges))
         mine = self.target[self.row]
         count = lambda use: np.bincount(np.concatenate([self.word[use], self.pair[use]]), minlength=len(self.grams))
-        cut = lambda x: pa.array([_packed(x[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())
-        return pa.table({"batch": pa.array(np.full(buckets, batch), pa.int32()), "bucket": pa.array(np.arange(buckets), pa.int32()),
-                         "size": pa.array(np.diff(edges), pa.int32()), "gram": cut(self.grams),
+        cut = lambda x: pa.array([_packed(x[edges[i]:edges[i + 1]]) for i in used], pa.binary())
+        return pa.table({"batch": pa.array(np.full(len(used), batch), pa.int32()), "bucket": pa.array(used, pa.int32()),
+                         "size": pa.array(np.diff(edges)[used], pa.int32()), "gram": cut(self.grams),
                          "target": cut(count(mine)), "background": cut(count(~mine))})
 
     def own(self, gram: np.ndarray) -> np.ndarray:
@@ -122,7 +124,8 @@ class _Batch:
         """Mean loss in nats of each text under the target and the background model."""
         answers = answers.sort_by("bucket")
         sizes = answers["size"].to_pylist()
-        vocabulary = sum(answers["vocabulary"].to_pylist())
+        # Without a word there are neither answers nor losses.
+        sums = answers["sums"][0].as_py() if sizes else {"vocabulary": 0, "n_target": 0, "n_background": 0}
         own_word, own_pair, own_size = self.own(self.word), self.own(self.pair), self.sizes[self.row]
         sides = []
         for side, holds in (("target", self.target), ("background", ~self.target)):
@@ -130,8 +133,8 @@ class _Batch:
             # Before a text's first word stands an end, which every text has once.
             before = np.roll(total[self.word], 1) - np.roll(own_word, 1) * holds
             sides.append((total[self.word] - own_word * holds, before, total[self.pair] - own_pair * holds,
-                          sum(answers[f"n_{side}"].to_pylist()) - own_size * holds))
-        either = (sides[0][0] + sides[1][0] + 1) / (sides[0][3] + sides[1][3] + vocabulary)
+                          sums[f"n_{side}"] - own_size * holds))
+        either = (sides[0][0] + sides[1][0] + 1) / (sides[0][3] + sides[1][3] + sums["vocabulary"])
         found = []
         for word, before, both, size in sides:
             chance = _mixed(both, before, _mixed(word, size, either))
@@ -148,15 +151,22 @@ def _add_up(table: pa.Table) -> pa.Table:
     """Total counts of a bucket's words and pairs, for each batch in the order in which it sent them."""
     sizes = table["size"].to_pylist()
     grams, found = np.unique(_unpacked(table["gram"], sizes), return_inverse=True)
-    is_word = (grams & _WORD) > 0
     columns = {name: table[name] for name in ("batch", "bucket", "size")}
-    sums = {"vocabulary": int(is_word.sum())}
     for side in ("target", "background"):
         total = np.zeros(len(grams), np.int64)
         np.add.at(total, found, _unpacked(table[side], sizes).astype(np.int64))
         columns[side] = pa.array([_packed(x) for x in np.split(total[found], np.cumsum(sizes)[:-1])], pa.binary())
-        sums[f"n_{side}"] = int(total[is_word].sum())
-    return pa.table(columns | {name: pa.array([n] * len(sizes), pa.int64()) for name, n in sums.items()})
+    return pa.table(columns)
+
+
+def _sum_up(table: pa.Table) -> pa.Table:
+    """A bucket's different words, and how many words each side has there."""
+    sizes = table["size"].to_pylist()
+    grams = _unpacked(table["gram"], sizes)
+    is_word = (grams & _WORD) > 0
+    counts = [_unpacked(table[side], sizes)[is_word].sum() for side in ("target", "background")]
+    return pa.table([pa.array([int(n)], pa.int64()) for n in (len(np.unique(grams[is_word])), *counts)],
+                    names=["vocabulary", "n_target", "n_background"])
 
 
 def score_documents(docs: DataFrame, targets: DataFrame, batch_bytes: int = 1 << 23) -> DataFrame:
@@ -177,7 +187,7 @@ def score_documents(docs: DataFrame, targets: DataFrame, batch_bytes: int = 1 <<
     # Target ids travel as rows of their own to the batch of their document, so texts are exchanged only once.
     marked = packed.withColumn("is_doc", F.lit(True)).unionByName(ids.withColumn("is_doc", F.lit(False)), allowMissingColumns=True)
     owner = F.when(F.col("id") == NO_ID, F.xxhash64("text")).otherwise(F.xxhash64("id"))
-    batches = marked.withColumn("batch", F.pmod(owner, F.lit(n)).cast("int")).repartition(n, "batch")
+    batches = dealt(marked.withColumn("batch", F.pmod(owner, F.lit(n)).cast("int")), n)
 
     def send(table: pa.Table) -> pa.Table:
         return _Batch(table).send(table["batch"][0].as_py(), n)
@@ -189,7 +199,11 @@ def score_documents(docs: DataFrame, targets: DataFrame, batch_bytes: int = 1 <<
         return pa.table([batch.docs["row"], pa.array(batch.n_words), *(pa.array(x, mask=none) for x in (target, background, target - background))],
                         names=["row", "n_tokens", "target_loss", "background_loss", "score"])
 
-    totals = batches.groupBy("batch").applyInArrow(send, _SENT).groupBy("bucket").applyInArrow(_add_up, _TOTALS)
+    sent = batches.groupBy("batch").applyInArrow(send, _SENT).groupBy("bucket")
+    # One row for the whole corpus; it reads the exchange that the totals read.
+    names = ("vocabulary", "n_target", "n_background")
+    sums = sent.applyInArrow(_sum_up, _SUMS).agg(*[F.sum(x).alias(x) for x in names]).select(F.struct(*names))
+    totals = sent.applyInArrow(_add_up, _TOTALS).withColumn("sums", sums.scalar())
     return batches.groupBy("batch").cogroup(totals.groupBy("batch")).applyInArrow(
         score, f"row {packed.schema['row'].dataType.simpleString()}, n_tokens bigint, "
                "target_loss double, background_loss double, score double")

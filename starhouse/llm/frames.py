@@ -11,6 +11,7 @@ from starhouse.session import new_work_dir
 
 # Rows without an id count as having this one, below every real id.
 NO_ID = -(2**63)
+MOST_TASKS = 20_000
 
 
 def pack(docs: DataFrame, *more) -> DataFrame:
@@ -42,5 +43,13 @@ def batches_for(docs: DataFrame, size: int) -> int:
     return max(1, math.ceil(total / size))
 
 
+def dealt(df: DataFrame, batches: int) -> DataFrame:
+    """``df`` with the rows of each ``batch`` in one task; beyond ``MOST_TASKS`` batches, tasks take several in turn.
+
+    The number of tasks then no longer grows with the table, and memory is still bounded by a batch.
+    """
+    return df.repartition(min(batches, MOST_TASKS), "batch")
+
+
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.frames import batches_for, pack
+from starhouse.llm.frames import batches_for, dealt, pack
 from starhouse.llm.hashing import mix, pieces, ranks, sliding_minimum, spread, utf8
 
 ELSEWHERE, OPEN = 1, 2  # bits of an answer
@@ -202,7 +202,7 @@ def cut_repeats(docs: DataFrame, rule: Rule, finish: Callable, schema: str, batc
     """
     n = batches_for(docs, batch_bytes)
     packed = pack(docs)
-    batches = packed.withColumn("batch", F.pmod(F.xxhash64("id", "text"), F.lit(n)).cast("int")).repartition(n, "batch")
+    batches = dealt(packed.withColumn("batch", F.pmod(F.xxhash64("id", "text"), F.lit(n)).cast("int")), n)
     row_type = packed.schema["row"].dataType.simpleString()
     resolve = _resolve(rule.earlier_only)
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -243,3 +244,10 @@ def test_empty_tables(spark):
     assert quality.assess_quality(none).count() == 0
     assert cross_entropy.score_documents(none, none).count() == 0
     assert quotations.link_quotations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_batches_send_rows_only_for_what_they_hold(spark):
+    table = pa.table({"is_doc": [True, True], "id": [1, 2], "text": ["one two three", None]})
+    batch = cross_entropy._Batch(table)
+    assert batch.send(0, 100_000).num_rows <= len(batch.grams) == 3 + 1 + 4
+    assert batch.send(0, 1).num_rows == 1
