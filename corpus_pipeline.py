@@ -34,10 +34,26 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return _with_text(assess_quality(docs).where("kept"), docs.columns)
 
 
+def _same_row(docs: DataFrame, keys: DataFrame):
+    """Whether a document has the ``id`` and ``text_hash`` of a row of ``keys``."""
+    return (F.coalesce(docs["doc_id"], F.lit(NO_ID)) == keys["id"]) & (F.xxhash64(docs["text"]) == keys["text_hash"])
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with a similarity of 0.8 or more."""
-    extra = saved(find_near_duplicates(docs, percent=80).where("not kept").select("row.doc_id").distinct(), "near-duplicates")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group with a similarity of 0.8 or more, and one row of those with the same id and text.
+
+    Texts without an id stay, unless they repeat each other. Of different texts under one id, an exact copy of an
+    earlier document goes alone, but a near copy takes the others with it.
+    """
+    key = [F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash")]
+    found = find_near_duplicates(docs.select("doc_id", "text", key[1]), percent=80).where("not kept")
+    extra = saved(found.select(F.col("row.doc_id").alias("id"), "row.text_hash").distinct(), "near-duplicates")
+    left = docs.join(extra, _same_row(docs, extra), "left_anti")
+    repeated = saved(docs.groupBy(*key).count().where("count > 1").drop("count"), "repeated")
+    if repeated.isEmpty():
+        return left
+    one_each = left.join(repeated, _same_row(left, repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, _same_row(left, repeated), "left_anti").unionByName(one_each)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +70,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), length=WINDOW).where(
         F.col("n_hit") > 0).where((F.col("longest") == WINDOW) | (F.col("n_hit") >= SHORT_ITEMS * F.col("n_words")))
     hit = saved(found.select("id", "text_hash").distinct(), "contaminated")
-    same = (F.coalesce(docs["doc_id"], F.lit(NO_ID)) == hit["id"]) & (F.xxhash64(docs["text"]) == hit["text_hash"])
-    return docs.join(hit, same, "left_anti")
+    return docs.join(hit, _same_row(docs, hit), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

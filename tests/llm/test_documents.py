@@ -251,3 +251,14 @@ def test_batches_send_rows_only_for_what_they_hold(spark):
     batch = cross_entropy._Batch(table)
     assert batch.send(0, 100_000).num_rows <= len(batch.grams) == 3 + 1 + 4
     assert batch.send(0, 1).num_rows == 1
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    # Made-up texts: repeated rows, a missing id, and one id that stands for a copy and for a text of its own.
+    rng = random.Random(12)
+    a, b, c, d = (" ".join(random_words(rng, 60)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (6, a + " more"), (3, b), (2, c), (None, d), (None, d), (4, None), (4, None), (5, None)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, text_hash string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (3, b), (2, c), (None, d), (4, None), (5, None)])
