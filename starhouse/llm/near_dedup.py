@@ -133,16 +133,16 @@ def _unsettled(percent: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _confirm(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Arrow function on one block, or pair of blocks, of texts: links that connect what is not connected yet."""
+    """Arrow function on one block, or pair of blocks, of texts: components that belong together, each with the least of its group."""
     def run(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_pylist()
         sets: list[set] = []
         data, offsets = utf8(table["text"])
         for a, b in pieces(offsets, 1 << 20):
             sets += [set(s.tolist()) for s in shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size)]
         before = _likely(table, np.array([len(s) for s in sets]), percent)
+        component = table["component"].to_pylist()
         first: dict[int, int] = {}
-        root, links = [first.setdefault(c, i) for i, c in enumerate(table["component"].to_pylist())], []
+        root = [first.setdefault(c, i) for i, c in enumerate(component)]
 
         def find(i: int) -> int:
             while root[i] != i:
@@ -150,13 +150,17 @@ def _confirm(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
                 i = root[i]
             return i
 
-        for i in range(1, len(ids)):
+        for i in range(1, len(sets)):
             for j in before(i).tolist():
                 if find(i) != find(j):
                     both = len(sets[i] & sets[j])
                     if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
                         root[find(i)] = find(j)
-                        links.append((ids[i], ids[j]))
+        # Stars around the least component take fewer rounds to join than chains of links.
+        least: dict[int, int] = {}
+        for c, i in first.items():
+            least[find(i)] = min(c, least.get(find(i), c))
+        links = [(c, least[find(i)]) for c, i in first.items() if least[find(i)] != c]
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
     return run
 
@@ -220,8 +224,11 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5,
         F.bit_xor(F.xxhash64("id")).alias("content")).where("low < high").groupBy("n", "least", "content").agg(F.min("band").alias("band"))
     rest = placed.join(still_open.select("band"), "band").join(sets, "id")
     unsettled = all_blocks(in_blocks(rest, "band"), _unsettled(percent), "band bigint, id bigint").distinct()
-    chosen = in_blocks(rest.join(saved(unsettled, "unsettled"), ["band", "id"]), "band")
-    links = all_blocks(texts.join(chosen, "id"), confirm, link)
+    unsettled = saved(unsettled, "unsettled")
+    chosen = in_blocks(rest.join(unsettled, ["band", "id"]), "band")
+    # Texts that are not needed stay where they are if the ids are few.
+    needed = texts.join(unsettled.select("id"), "id", "left_semi")
+    links = all_blocks(needed.join(chosen, "id"), confirm, link)
     groups = connected_components(links.unionAll(settled)).withColumnRenamed("node", "member")
     found = signed.join(classes, name, "left").join(groups, "member", "left")
     lowest = F.coalesce("component", "member", "id")
