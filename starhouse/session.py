@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,14 +71,36 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of ``path``, and the path as that file system takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _hadoop(spark, path)
     return bool(fs.exists(hpath))
 
 
+@contextmanager
+def written_copy(rows: DataFrame, name: str = "lines") -> Iterator[DataFrame]:
+    """``rows`` written to a new work folder and read from there, until the block ends.
+
+    For rows that several steps read. Unlike cached rows they take no executor
+    memory, a step reads only the columns it needs, and large partitions are
+    read in pieces. The folder is removed at the end.
+    """
+    spark = rows.sparkSession
+    path = new_work_dir(spark, name)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        fs, hpath = _hadoop(spark, path)
+        fs.delete(hpath, True)
+
+
 def stored_files(spark: SparkSession, *paths: str) -> DataFrame:
     """``path``, ``length`` and ``modificationTime`` of every data file under ``paths``; no content is read."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths)).drop("content")

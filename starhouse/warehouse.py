@@ -34,7 +34,7 @@ from starhouse import schema as S
 from starhouse.operators.lines import accepted_lines, rejected_lines
 from starhouse.operators.reports import monthly_summary
 from starhouse.operators.star import Star, build_star, quarantine_rows, sold_master_rows
-from starhouse.session import path_exists, stored_files
+from starhouse.session import path_exists, stored_files, written_copy
 
 # Table name -> (schema, key columns) for everything the loader writes.
 LOADED_TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
@@ -69,6 +69,14 @@ KEY_SOURCES = {
 }
 
 
+def lines_to_load(classified: DataFrame, *more: str) -> DataFrame:
+    """What a load reads of its lines, and the columns ``more``; the text as it came is left only on rejected lines."""
+    rejected, master = F.col("reject_reason").isNotNull(), ["product_name", "price", "supplier_name", "store_name"]
+    raw = [c for c in (*S.LINE_COLUMNS, "landed_at") if c not in ("customer_name", "gender")]
+    return classified.select("seq", "reject_reason", *KEY_SOURCES.values(), "customer_name", "gender", *master, "sales",
+                             *[F.when(rejected, F.col(c)).alias(c) for c in raw], *more)
+
+
 def load_stats(classified: DataFrame) -> dict:
     """One pass over the classified lines: line counts, the seq range and the
     lowest and highest key of each table among the accepted lines."""
@@ -192,13 +200,13 @@ class Warehouse:
 
     def load(self, classified: DataFrame, keep: tuple[str, ...] = (), quarantine: bool = True,
              count: bool = True, after_dimensions: Callable[[], None] | None = None,
-             load_id: str | None = None, summarize: bool = False) -> dict[str, Append]:
+             load_id: str | None = None, summarize: bool = False, written: bool = False) -> dict[str, Append]:
         """Insert-if-absent the star and quarantine of ``classified`` lines.
 
         Five dimensions first, then the fact, then the quarantine, then one
         row in the load log. The classified lines feed all the writes, so
-        they are persisted for the duration of the load; a lost block is
-        recomputed from its short lineage (scan, parse, master join). One
+        they are written to a work folder for the duration of the load, unless
+        ``written`` says that they come from such a folder already. One
         pass over them gives the line counts for the log and the key range
         of every table, which bounds the stored keys each anti-join reads.
         Tables named in ``keep`` also return their appended rows.
@@ -212,8 +220,10 @@ class Warehouse:
         the summary's is keyed by ``load_id``, so a load that stops between
         them and runs again over the same lines and master data counts once.
         """
+        if not written:
+            with written_copy(lines_to_load(classified)) as lines:
+                return self.load(lines, keep, quarantine, count, after_dimensions, load_id, summarize, written=True)
         load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         sold = sold_master_rows(accepted_lines(classified)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             star = build_star(classified, sold)
@@ -238,7 +248,6 @@ class Warehouse:
             return result
         finally:
             sold.unpersist()
-            classified.unpersist()
 
     def _log(self, load_id: str, stats: dict) -> None:
         row = (load_id, dt.datetime.now(dt.timezone.utc), stats["stored_lines"], stats["accepted_lines"],

@@ -14,6 +14,7 @@ from starhouse.operators.lines import accepted_lines, classify_lines
 from starhouse.operators.star import build_star, dim_customer, quarantine_rows
 from starhouse.plans import inputs
 from starhouse.plans import warehouse as W
+from starhouse.session import path_exists, written_copy
 from starhouse.warehouse import Warehouse, reject_ranges
 from tests.compare import data_dir, multiset
 from tests.fixture_tables import feed_df, master_df
@@ -73,6 +74,23 @@ def test_stop_between_dimensions_and_fact_then_rerun(spark, source, tmp_dir):
     assert snapshot(wh) == snapshot(reference)
 
 
+def test_load_keeps_no_lines_in_executor_memory(spark, source, tmp_dir):
+    def cached():
+        return len(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before, during = cached(), []
+    Warehouse(spark, tmp_dir).load(inputs.classified(spark, source), count=False, after_dimensions=lambda: during.append(cached()))
+    # Only the sold master rows are cached, which are no more than master data has.
+    assert during == [before + 1]
+
+
+def test_written_copy_goes_at_the_end(spark):
+    with written_copy(spark.range(5)) as copy:
+        path = copy.inputFiles()[0].rsplit("/", 1)[0]
+        assert path_exists(spark, path) and copy.count() == 5
+    assert not path_exists(spark, path)
+
+
 @pytest.mark.parametrize("cutoff", [dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc),
                                     dt.datetime(2020, 6, 1, tzinfo=dt.timezone.utc)])
 def test_incremental_merge_law(spark, source, tmp_dir, cutoff):
