@@ -7,7 +7,6 @@ import datetime as dt
 import math
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +15,9 @@ from starhouse.operators import star
 from starhouse.operators.lines import accepted_lines, rejected_lines
 from starhouse.plans import inputs
 from starhouse.plans.streaming import LINES_PER_CHUNK, stream_feed
-from starhouse.plans.warehouse import REPORT_VIEWS_SQL, VIEW_TABLES, loaded_warehouse, refresh_store_snapshot
-from starhouse.warehouse import KEY_SOURCES, Warehouse
+from starhouse.plans.warehouse import REPORT_VIEWS_SQL, VIEW_TABLES, fresh_warehouse, refresh_store_snapshot
+from starhouse.session import written_copy
+from starhouse.warehouse import KEY_SOURCES, Warehouse, lines_to_load
 
 TABLES = (*S.DIMENSION_TABLES, S.FACT_TABLE, S.QUARANTINE_TABLE)
 
@@ -70,44 +70,54 @@ def warehouse_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ withdrawal
-BUILDERS = {
-    "PRODUCT_DIM": star.dim_product, "SUPPLIER_DIM": star.dim_supplier, "CUSTOMER_DIM": star.dim_customer,
-    "STORE_DIM": star.dim_store, "TIME_DIM": star.dim_time, S.FACT_TABLE: star.fact_transactions,
-}
-
-
 def withdraw_lines(wh: Warehouse, classified: DataFrame, withdrawn: Column) -> DataFrame:
     """Take the lines for which ``withdrawn`` holds out of ``wh``; report the changes per table.
 
     ``classified`` holds all lines the warehouse was loaded from. Only keys
-    that a withdrawn line carries are derived anew, from the lines that remain,
-    and compared with what is stored; a table in which none of them changes is
-    not written again.
+    that a withdrawn line carries are compared with what the lines that remain
+    give for them; a table in which none of them changes is not written again.
     The fact is replaced before the dimensions, and what it then refers to is
     stored already, so no fact row is ever without its members. Withdrawing
     the same lines again changes nothing.
     """
-    classified = classified.withColumn("_withdrawn", F.coalesce(withdrawn, F.lit(False))).persist(
-        StorageLevel.MEMORY_AND_DISK_DESER)
+    with written_copy(lines_to_load(_marked(classified, withdrawn), "_withdrawn")) as lines:
+        return _withdraw_marked(wh, lines)
+
+
+def _marked(classified: DataFrame, withdrawn: Column) -> DataFrame:
+    return classified.withColumn("_withdrawn", F.coalesce(withdrawn, F.lit(False)))
+
+
+def _withdraw_marked(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """``withdraw_lines`` for written lines that ``_withdrawn`` marks.
+
+    Tables are derived from the remaining lines before their touched keys are
+    picked: an aggregation sends one row per key and task, a join every line.
+    """
+    gone, rest = lines.where("_withdrawn"), lines.where("not _withdrawn")
+    sold = star.sold_master_rows(accepted_lines(rest)).persist()
+    tables = star.build_star(rest, sold)
     report = []
     try:
         for table in (S.FACT_TABLE, *S.DIMENSION_TABLES, S.QUARANTINE_TABLE):
             keys, before = wh.key_of(table), wh.read(table)
             if table == S.QUARANTINE_TABLE:
-                lines, source, build = rejected_lines(classified), F.struct(*keys), star.quarantine_rows
+                # NULL fields of a struct compare equal.
+                touched, derived, key = rejected_lines(gone).select(F.struct(*keys).alias("_key")), star.quarantine_rows(rest), F.struct(*keys)
             else:
-                lines, source, build = accepted_lines(classified), F.struct(F.col(KEY_SOURCES[table]).alias(keys[0])), BUILDERS[table]
-            lines = lines.withColumn("_key", source)
-            touched = lines.where("_withdrawn").select("_key").distinct()
-            remaining = build(lines.where("not _withdrawn").join(touched, "_key", "left_semi")).select(*before.columns)
-            stored = before.withColumn("_key", F.struct(*keys))
+                touched, derived, key = accepted_lines(gone).select(F.col(KEY_SOURCES[table]).alias("_key")), tables.table(table), F.col(keys[0])
+            touched = touched.distinct().persist()
+            stored = before.withColumn("_key", key)
+            remaining = derived.select(*before.columns).withColumn("_key", key).join(touched, "_key", "left_semi").drop("_key").persist()
             change = table_difference(stored.join(touched, "_key", "left_semi").drop("_key"), remaining, keys).first()
             if change.only_first or change.only_second or change.changed:
                 untouched = stored.join(touched, "_key", "left_anti").drop("_key")
                 wh.replace(table, untouched.unionByName(remaining).sortWithinPartitions(*keys))
+            remaining.unpersist()
+            touched.unpersist()
             report.append((table, change.only_first, change.changed, wh.count(table)))
     finally:
-        classified.unpersist()
+        sold.unpersist()
     return wh.spark.createDataFrame(report, "table_name string, rows_removed long, rows_changed long, rows_stored long")
 
 
@@ -115,9 +125,11 @@ def withdraw_landed_lines(spark: SparkSession, source_dir: str,
                           from_at: dt.datetime = dt.datetime(2019, 11, 1, tzinfo=dt.timezone.utc),
                           to_at: dt.datetime = dt.datetime(2019, 12, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Batch load, then withdraw every line landed from ``from_at`` until before ``to_at``."""
-    landed = F.col("landed_at")
-    return withdraw_lines(loaded_warehouse(spark, source_dir), inputs.classified(spark, source_dir),
-                          (landed >= F.lit(from_at)) & (landed < F.lit(to_at)))
+    wh, landed = fresh_warehouse(spark), F.col("landed_at")
+    marked = _marked(inputs.classified(spark, source_dir), (landed >= F.lit(from_at)) & (landed < F.lit(to_at)))
+    with written_copy(lines_to_load(marked, "_withdrawn")) as lines:
+        wh.load(lines, count=False, written=True)
+        return _withdraw_marked(wh, lines)
 
 
 # ------------------------------------------------------------ stored reports

@@ -150,3 +150,10 @@ def test_missing_column_in_the_last_file_fails(spark, tmp_dir):
     feed_df(spark).drop("gender").coalesce(1).write.mode("append").parquet(f"{tmp_dir}/feed")
     with pytest.raises(SchemaMismatchError, match="gender"):
         scan_transactions(spark, f"{tmp_dir}/feed")
+
+
+def test_withdrawal_classifies_the_feed_once(spark, source, monkeypatch):
+    calls, classified = [], inputs.classified
+    monkeypatch.setattr(inputs, "classified", lambda *a: calls.append(a) or classified(*a))
+    assert upkeep.withdraw_landed_lines(spark, source).count() == len(upkeep.TABLES)
+    assert len(calls) == 1
