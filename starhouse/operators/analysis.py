@@ -46,18 +46,21 @@ def customer_visits(lines: DataFrame, max_gap: dt.timedelta = dt.timedelta(days=
 
     ``lines`` is the line-grain fact with ``landed_at``. Lines of one customer
     that land within one period of the length ``max_gap`` always share a visit,
-    so they are totalled first, and only periods are put in order.
+    so they are totalled first, and only periods are put in order. The totals
+    per order are stored, as both the periods and the orders of a visit follow
+    from them.
     """
     gap = F.lit(max_gap // dt.timedelta(microseconds=1)).cast("long")
     landed = F.unix_micros("landed_at")
-    lines = lines.withColumn("period", landed - F.pmod(landed, gap))
-    periods = lines.groupBy("CustomerID", "period").agg(
-        F.min("landed_at").alias("start"), F.max("landed_at").alias("end"), F.count(F.lit(1)).alias("lines"), F.sum("Sales").alias("sales"))
+    bought = lines.groupBy("CustomerID", (landed - F.pmod(landed, gap)).alias("period"), "OrderID").agg(
+        F.min("landed_at").alias("start"), F.max("landed_at").alias("end"), F.count(F.lit(1)).alias("lines"), F.sum("Sales").alias("sales")).checkpoint()
+    periods = bought.groupBy("CustomerID", "period").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
     order = Window.partitionBy("CustomerID").orderBy("period")
     pause = F.unix_micros("start") - F.unix_micros(F.lag("end").over(order))
     visits = periods.withColumn("begins", F.coalesce(pause > gap, F.lit(True)).cast("int")).withColumn("visit", F.sum("begins").over(order))
     # An order can reach over several periods of a visit and counts once.
-    orders = lines.select("CustomerID", "period", "OrderID").distinct().join(
+    orders = bought.select("CustomerID", "period", "OrderID").join(
         visits.select("CustomerID", "period", "visit"), ["CustomerID", "period"]).select("CustomerID", "visit", "OrderID").distinct().groupBy(
         "CustomerID", "visit").agg(F.count(F.lit(1)).alias("Orders"))
     totals = visits.groupBy("CustomerID", "visit").agg(

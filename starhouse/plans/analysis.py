@@ -12,7 +12,7 @@ from starhouse.operators import analysis as A
 from starhouse.operators.star import fact_line_grain
 from starhouse.plans import inputs
 from starhouse.plans.inputs import CLASSIFIED_LINES_CTE_SQL, STAR_CTE_SQL
-from starhouse.session import path_exists
+from starhouse.session import checkpoint_root, path_exists
 from starhouse.warehouse import Warehouse
 
 # 2**14 registers keep the standard error of an estimate below 1%.
@@ -35,6 +35,7 @@ def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_visits(spark: SparkSession, source_dir: str, max_gap: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
     """Purchases grouped into visits, by when their lines landed."""
+    checkpoint_root(spark)  # the totals per order go there
     return A.customer_visits(fact_line_grain(inputs.classified(spark, source_dir), landed=True), max_gap)
 
 

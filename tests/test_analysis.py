@@ -121,3 +121,8 @@ def test_waiting_lines_survive_a_stop(spark, test_data_dir, tmp_dir):
     assert {r.outcome for r in now.select("outcome").distinct().collect()} == {"waiting"}
     waiting.collect_listings(spark.readStream.schema(S.MASTER_CHANGES).parquet(f"{source}/master_changes.parquet*")).awaitTermination()
     assert rows(waiting.settle(wait)) == rows(streaming.stream_await_master(spark, source))
+
+
+def test_visits_derive_the_lines_once(spark, test_data_dir):
+    visits = analysis.customer_visits(spark, f"{test_data_dir}/odd")
+    assert "txn_feed" not in plan_text(visits)  # only the stored totals per order are read again
