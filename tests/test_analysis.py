@@ -126,3 +126,8 @@ def test_waiting_lines_survive_a_stop(spark, test_data_dir, tmp_dir):
 def test_visits_derive_the_lines_once(spark, test_data_dir):
     visits = analysis.customer_visits(spark, f"{test_data_dir}/odd")
     assert "txn_feed" not in plan_text(visits)  # only the stored totals per order are read again
+
+
+def test_delivery_report_does_not_read_the_feed_again(spark, test_data_dir):
+    report = deliveries.gated_warehouse_load(spark, f"{test_data_dir}/odd")
+    assert "txn_feed" not in plan_text(report)
