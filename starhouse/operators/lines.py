@@ -45,7 +45,10 @@ def _join_master(lines: DataFrame, master: DataFrame, as_of: str | None) -> Data
     m = master.select(F.col("product_id").alias("_m_product_id"), *cols,
                       *(["valid_from", "valid_to"] if as_of else []))
     # Lines without a readable id match nothing; their seq spreads them over the join's partitions.
-    cond = (F.coalesce(lines["product_id_num"], lines["seq"]) == m["_m_product_id"]) & lines["product_id_num"].isNotNull()
+    # Master rows come grouped by product id. Spark splits the lines of a hot product only if it deals out both sides
+    # for the join, which it does for the complement of the id.
+    line_id = F.coalesce(lines["product_id_num"], lines["seq"])
+    cond = (F.bitwise_not(line_id) == F.bitwise_not(m["_m_product_id"])) & lines["product_id_num"].isNotNull()
     if as_of:
         t = lines[as_of]
         cond = cond & (m["valid_from"].isNull() | (m["valid_from"] <= t)) \

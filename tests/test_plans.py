@@ -3,8 +3,12 @@ and column pruning reach the Parquet scan, and first-wins pre-aggregates."""
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from starhouse import schema as S
 from starhouse.operators import reports
+from starhouse.operators.cleanse import master_first_per_product
+from starhouse.operators.lines import classify_lines
 from starhouse.operators.star import build_star
 from starhouse.plans import cleansing, inputs, star
 from starhouse.plans import reports as report_jobs
@@ -76,3 +80,29 @@ def test_lost_order_lines_read_the_feed_once(spark, test_data_dir):
     plan.collect()
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in text.split("Initial Plan")[0]
+
+
+def test_lines_of_a_hot_product_are_split_over_tasks(spark):
+    product = F.when(F.col("id") % 4 > 0, F.lit(7)).otherwise(F.col("id")).cast("string")
+    lines = spark.range(40_000).select(
+        F.col("id").alias("seq"), F.col("id").cast("string").alias("order_id"), F.lit("1/2/19").alias("order_date"),
+        product.alias("product_id"), F.lit("5").alias("customer_id"), F.uuid().alias("customer_name"), F.lit("x").alias("gender"),
+        F.lit(1).alias("quantity_ordered"), F.lit("2019-01-02").cast("timestamp").alias("landed_at")).repartition(8)
+    master = spark.range(4_000).select(
+        F.col("id").alias("master_seq"), F.col("id").cast("string").alias("product_id"), F.lit("p").alias("product_name"),
+        F.lit("2$").alias("product_price"), F.lit(1).cast("long").alias("supplier_id"), F.lit("s").alias("supplier_name"),
+        F.lit(1).cast("long").alias("store_id"), F.lit("t").alias("store_name"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        found = classify_lines(lines, master_first_per_product(master))
+        assert len(found.where("product_id_num = 7 and sales = 2").collect()) == 30_000
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
