@@ -30,10 +30,14 @@ def parse_id(text: Column | str) -> Column:
     """Id text as a long; NULL unless it is a signed integer that fits 64 bits.
 
     Leading zeros and surrounding white space are allowed, so ``' 00123'``
-    reads 123, while ``''``, ``'x'``, ``'12.0'`` and ``'1e9'`` read NULL.
+    reads 123, while ``''``, ``'x'``, ``'12.0'`` and ``'1e9'`` read NULL. Text
+    that a number is written as needs no pattern match, which costs more than
+    the conversion.
     """
-    digits = F.regexp_extract(_col(text), ID_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("long"))
+    text = _col(text)
+    number = text.try_cast("long")
+    digits = F.regexp_extract(text, ID_PATTERN, 1)
+    return F.when(number.cast("string") == text, number).when(digits != "", digits.try_cast("long"))
 
 
 def parse_price(text: Column | str) -> Column:
@@ -57,12 +61,11 @@ def order_date_part(text: Column | str) -> Column:
 
 
 def _date_fields(part: Column) -> tuple[Column, Column, Column]:
-    # get() gives NULL past the end, so text with fewer parts never fails,
-    # whichever way Spark orders or shares the evaluation.
-    pieces = F.split(part, "/")
-    month = F.get(pieces, 0).try_cast("int")
-    day = F.get(pieces, 1).try_cast("int")
-    year = F.get(pieces, 2).try_cast("int") + F.lit(2000)
+    # Text with fewer parts never fails here, whichever way Spark orders or
+    # shares the evaluation.
+    month = F.substring_index(part, "/", 1).try_cast("int")
+    day = F.substring_index(F.substring_index(part, "/", 2), "/", -1).try_cast("int")
+    year = F.try_add(F.substring_index(part, "/", -1).try_cast("int"), F.lit(2000))
     return year, month, day
 
 

@@ -14,9 +14,9 @@ def _one_col(spark, values, expr, type_="string"):
 
 def test_parse_id(spark):
     values = ["123", "00123", " 123", "123 ", "+7", "-5", "", None, "x", "12.0", "1e9", "1O1",
-              "9223372036854775807", "9223372036854775808", "1 2", "\t42\n"]
+              "9223372036854775807", "9223372036854775808", "1 2", "\t42\n", "-0", "\x0142", "42\x7f", "1."]
     want = [123, 123, 123, 123, 7, -5, None, None, None, None, None, None,
-            9223372036854775807, None, None, 42]
+            9223372036854775807, None, None, 42, 0, None, None, None]
     assert _one_col(spark, values, parse_id) == want
 
 
