@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.byte_bpe import VOCABULARY, encode_texts
 from starhouse.llm.decontamination import find_contamination
-from starhouse.llm.frames import NO_ID, saved
+from starhouse.llm.frames import NO_ID, saved, screened
 from starhouse.llm.near_dedup import find_near_duplicates
 from starhouse.llm.passage_dedup import cut_repeated_passages
 from starhouse.llm.quality import assess_quality
@@ -39,6 +39,14 @@ def _same_row(docs: DataFrame, keys: DataFrame):
     return (F.coalesce(docs["doc_id"], F.lit(NO_ID)) == keys["id"]) & (F.xxhash64(docs["text"]) == keys["text_hash"])
 
 
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents with no row in ``keys``; only those that may have one are exchanged."""
+    key = [F.coalesce("doc_id", F.lit(NO_ID)), F.xxhash64("text")]
+    keys = keys.select("id", "text_hash")
+    doubtful = screened(docs, key, keys)
+    return screened(docs, key, keys, among=False).unionByName(doubtful.join(keys, _same_row(doubtful, keys), "left_anti"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with a similarity of 0.8 or more, and one row of those with the same id and text.
 
@@ -48,12 +56,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     key = [F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text_hash")]
     found = find_near_duplicates(docs.select("doc_id", "text", key[1]), percent=80).where("not kept")
     extra = saved(found.select(F.col("row.doc_id").alias("id"), "row.text_hash").distinct(), "near-duplicates")
-    left = docs.join(extra, _same_row(docs, extra), "left_anti")
+    left = _without(docs, extra)
     repeated = saved(docs.groupBy(*key).count().where("count > 1").drop("count"), "repeated")
     if repeated.isEmpty():
         return left
     one_each = left.join(repeated, _same_row(left, repeated), "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, _same_row(left, repeated), "left_anti").unionByName(one_each)
+    return _without(left, repeated).unionByName(one_each)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +78,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), length=WINDOW).where(
         F.col("n_hit") > 0).where((F.col("longest") == WINDOW) | (F.col("n_hit") >= SHORT_ITEMS * F.col("n_words")))
     hit = saved(found.select("id", "text_hash").distinct(), "contaminated")
-    return docs.join(hit, _same_row(docs, hit), "left_anti")
+    return _without(docs, hit)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.session import new_work_dir
@@ -12,6 +12,7 @@ from starhouse.session import new_work_dir
 # Rows without an id count as having this one, below every real id.
 NO_ID = -(2**63)
 MOST_TASKS = 20_000
+SCREEN_WORDS = 1 << 20  # words of 64 bits in a screen, so that a broadcast one takes some 40 MB at most
 
 
 def pack(docs: DataFrame, *more) -> DataFrame:
@@ -37,6 +38,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def screened(df: DataFrame, columns: list[Column], keys: DataFrame, among: bool = True) -> DataFrame:
+    """Rows of ``df`` whose ``columns`` may equal a row of ``keys``; with ``among=False`` the others, which surely equal none.
+
+    The keys are folded into a bitmap of bounded size that every task gets, so no row of ``df`` is exchanged. An exact
+    join is to follow. With many more keys than bits it has more rows to deal with, but its result is the same.
+    """
+    place = lambda hashed: F.pmod(hashed, F.lit(64 * SCREEN_WORDS))
+    bits = keys.select(place(F.xxhash64(*keys.columns)).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits"))
+    mine = place(F.xxhash64(*columns))
+    hit = (F.shiftright(mine, 6) == bits["word"]) & (F.getbit(bits["bits"], (mine % 64).cast("int")) == 1)
+    return df.join(F.broadcast(bits), hit, "left_semi" if among else "left_anti")
+
+
 def batches_for(docs: DataFrame, size: int) -> int:
     """How many batches of about ``size`` bytes of text the table makes."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

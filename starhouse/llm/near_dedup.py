@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm.frames import NO_ID, pack, saved
+from starhouse.llm.frames import NO_ID, pack, saved, screened
 from starhouse.llm.hashing import WHITE_SPACE, mix, pair, pieces, ranks, spread, utf8, words
 from starhouse.operators.components import connected_components
 
@@ -211,9 +211,10 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5,
 
     # The hub itself goes to every block of its group.
     hubs = shared.groupBy("id").agg(F.min("least").alias("hub"))
-    around = in_blocks(hubs.unionByName(hubs.select(F.col("hub").alias("id"), "hub")).distinct().join(sets, "id"), "hub")
+    around = saved(in_blocks(hubs.unionByName(hubs.select(F.col("hub").alias("id"), "hub")).distinct().join(sets, "id"), "hub"), "hubs")
     own = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
-    near_hubs = texts.join(around, "id").withColumn("component", F.col("id")).withColumn("block", F.explode(own))
+    # Texts that are not needed stay where they are.
+    near_hubs = screened(texts, [F.col("id")], around.select("id")).join(around, "id").withColumn("component", F.col("id")).withColumn("block", F.explode(own))
     settled = connected_components(near_hubs.groupBy("hub", "block").applyInArrow(confirm, link))
 
     placed = shared.join(settled.withColumnRenamed("node", "id"), "id", "left").select(
@@ -226,8 +227,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5,
     unsettled = all_blocks(in_blocks(rest, "band"), _unsettled(percent), "band bigint, id bigint").distinct()
     unsettled = saved(unsettled, "unsettled")
     chosen = in_blocks(rest.join(unsettled, ["band", "id"]), "band")
-    # Texts that are not needed stay where they are if the ids are few.
-    needed = texts.join(unsettled.select("id"), "id", "left_semi")
+    needed = screened(texts, [F.col("id")], unsettled.select("id"))
     links = all_blocks(needed.join(chosen, "id"), confirm, link)
     groups = connected_components(links.unionAll(settled)).withColumnRenamed("node", "member")
     found = signed.join(classes, name, "left").join(groups, "member", "left")
