@@ -28,6 +28,8 @@ from starhouse.warehouse import Warehouse
 
 # Different lines that one streamed chunk may hold.
 LINES_PER_CHUNK = 50_000_000
+# Ranges of seqs in which a feed's lines are counted to find where its chunks begin.
+SEQ_RANGES = 10_000
 
 
 def incremental_extract(spark: SparkSession, source_dir: str, high_water: int | None = None,
@@ -41,13 +43,27 @@ def incremental_extract(spark: SparkSession, source_dir: str, high_water: int |
 def chunk_starts(feed: DataFrame, lines_per_chunk: int) -> list[int]:
     """The lowest seq of every chunk when ``feed`` is cut, in seq order, after each ``lines_per_chunk`` different lines.
 
-    The driver gets one number per chunk. A feed that fits one chunk is only
-    counted, which reads no column.
+    Different lines are first counted per range of seqs; only ranges in which a
+    chunk begins are numbered line by line. The driver gets one row per range
+    and one number per chunk.
     """
-    if feed.count() <= lines_per_chunk:
-        return [r.seq for r in feed.agg(F.min("seq").alias("seq")).collect() if r.seq is not None]
-    numbered = number_rows(feed.select("seq").distinct(), [F.col("seq")], "place")
-    return sorted(r.seq for r in numbered.where((F.col("place") - 1) % lines_per_chunk == 0).select("seq").collect())
+    span = feed.agg(F.min("seq").alias("low"), F.max("seq").alias("high"), F.count(F.lit(1)).alias("lines")).first()
+    if span.low is None:
+        return []
+    if span.lines <= lines_per_chunk:
+        return [span.low]
+    width = (span.high - span.low) // SEQ_RANGES + 1
+    seqs = feed.select("seq").distinct().withColumn("seqs", F.floor(F.col("seq") / F.lit(width)))
+    before, cut, kept, places = 0, [], 0, []
+    for seq_range, lines in sorted(tuple(r) for r in seqs.groupBy("seqs").count().collect()):
+        begins = range(-before % lines_per_chunk, lines, lines_per_chunk)
+        if begins:
+            cut.append(seq_range)
+            places += [kept + place + 1 for place in begins]
+            kept += lines
+        before += lines
+    numbered = number_rows(seqs.where(F.col("seqs").isin(cut)).select("seq"), [F.col("seq")], "place")
+    return sorted(r.seq for r in numbered.where(F.col("place").isin(places)).select("seq").collect())
 
 
 def land_chunks(spark: SparkSession, feed: DataFrame, landing: str, lines_per_chunk: int) -> Iterator[None]:

@@ -172,6 +172,20 @@ def test_an_empty_feed_streams_in_no_chunk(spark):
     assert streaming.chunk_starts(spark.createDataFrame([], S.TXN_FEED), 5) == []
 
 
+def test_only_lines_near_the_start_of_a_chunk_are_numbered(spark, monkeypatch):
+    seqs = [seq * seq for seq in range(-50, 1000)]
+    feed = spark.createDataFrame([(seq,) for seq in seqs], "seq long")
+    numbered, number_rows = [], streaming.number_rows
+
+    def counted(rows, *args):
+        numbered.append(rows.count())
+        return number_rows(rows, *args)
+
+    monkeypatch.setattr(streaming, "number_rows", counted)
+    assert streaming.chunk_starts(feed, 300) == sorted(set(seqs))[::300]
+    assert sum(numbered) < 100
+
+
 def test_stream_job_reads_a_feed_folder(spark, tmp_dir):
     source = write_sources(spark, f"{tmp_dir}/sources")
     streamed = streaming.stream_warehouse_load(spark, source)
